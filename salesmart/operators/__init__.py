@@ -2,12 +2,12 @@
 
 from salesmart.operators.geography import address_geography, attach_geography
 from salesmart.operators.history import distinct_versions, in_force, versions_in_force
-from salesmart.operators.numbering import surrogate_keys
+from salesmart.operators.numbering import cumulative_sum, rank_within, surrogate_keys
 from salesmart.operators.orders import distinct_lines, first_seen, latest_revisions
 from salesmart.operators.ranking import ranked, top_n_per_group, total_of
 
 __all__ = [
-    "address_geography", "attach_geography", "distinct_lines", "distinct_versions",
+    "address_geography", "attach_geography", "cumulative_sum", "rank_within", "distinct_lines", "distinct_versions",
     "first_seen", "in_force", "latest_revisions", "ranked", "surrogate_keys",
     "top_n_per_group", "total_of", "versions_in_force",
 ]

@@ -64,3 +64,22 @@ def sales_sum(col: str = "line_total") -> F.Column:
 
 def units_sum(col: str = "order_qty") -> F.Column:
     return F.sum(col).cast("long")
+
+
+def order_totals(src: Sources, order_cols: Sequence[str], how: str = "inner") -> DataFrame:
+    """Per current order: its distinct lines' count, units and sales, with order columns.
+
+    The line aggregate runs inside the order_id partitions of the de-duplicated
+    lines, so it and the join to the orders add no shuffle.  With how='right'
+    orders without lines are kept (lines 0, units 0, sales 0).
+    """
+    lines = distinct_lines(src.order_line, ["order_id", "order_qty", "line_total"], cluster_by_order=True)
+    per_order = lines.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("order_qty").cast("long").alias("units"),
+        F.sum("line_total").alias("sales"))
+    orders = latest_revisions(src.order_header, ["order_id", *order_cols])
+    out = per_order.join(orders, "order_id", how)
+    if how in ("right", "right_outer"):
+        out = out.fillna({"lines": 0, "units": 0}).withColumn(
+            "sales", F.coalesce("sales", F.lit(0).cast("decimal(38,6)")))
+    return out
