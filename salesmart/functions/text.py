@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c) -> Column:
@@ -39,7 +40,7 @@ def _fold(value):
     return " ".join(unicodedata.normalize("NFKC", text).split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """NFKC composition, case folding, edge trimming and inner white-space collapsing."""
     return names.map(_fold)
