@@ -29,7 +29,9 @@ def round_half_up(c, scale: int = 2) -> Column:
 def rounded_ratio(num, den, factor: int | str = 1, scale: int = 2) -> Column:
     """factor × num / den rounded half away from zero to `scale` places, exactly.
 
-    NULL when den is 0 or NULL.  With A = |factor × num| and B = |den| the result
+    NULL when den is 0 or NULL.  Exact for integer inputs and decimals of up to
+    6 places (every amount and count here); more places could be rounded by the
+    decimal multiplication.  With A = |factor × num| and B = |den| the result
     in units of 10^-scale is h = floor((2·A·10^scale + B) / (2·B)); the decimal
     quotient can only round up onto an integer, so one exact multiplication
     detects and undoes that case.

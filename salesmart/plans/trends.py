@@ -12,7 +12,8 @@ from salesmart.plans import sqltext as q
 from salesmart.plans.base import order_totals, products, query, sales_lines
 from salesmart.sources import Sources
 
-_ZERO = F.lit(0).cast("decimal(38,6)")
+def _zero():
+    return F.lit(0).cast("decimal(38,6)")
 
 
 @query
@@ -117,7 +118,7 @@ def moving_avg_daily_sales(src: Sources, days: int = 7) -> DataFrame:
     last_day = daily.agg(F.max("day")).scalar()
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    dense = calendar.join(daily, "day", "left").withColumn("day_sales", F.coalesce("day_sales", _ZERO))
+    dense = calendar.join(daily, "day", "left").withColumn("day_sales", F.coalesce("day_sales", _zero()))
     shifted = (dense.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
                .select(F.date_add("day", F.col("k")).alias("day"), F.col("day_sales").alias("s")))
     window_sum = (shifted.where(F.col("day") <= last_day)
