@@ -43,6 +43,9 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
 class Sources:
     """The source tables of one snapshot, read on first use."""
 
+    # size checks of fixed-size tables read from files, by file path, for the process
+    _bounded_files: dict[str, bool] = {}
+
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: dict[str, DataFrame] | None = None):
         self.spark = spark
@@ -93,5 +96,11 @@ class Sources:
         if name not in FIXED_TABLES:
             return df
         if name not in self._bounded:
-            self._bounded[name] = df.limit(FIXED_TABLE_MAX_ROWS + 1).count() <= FIXED_TABLE_MAX_ROWS
+            from_file = name not in self._given and self.root is not None
+            known = Sources._bounded_files.get(self.path(name)) if from_file else None
+            if known is None:
+                known = df.limit(FIXED_TABLE_MAX_ROWS + 1).count() <= FIXED_TABLE_MAX_ROWS
+                if from_file:
+                    Sources._bounded_files[self.path(name)] = known
+            self._bounded[name] = known
         return F.broadcast(df) if self._bounded[name] else df
