@@ -7,18 +7,22 @@ import uuid
 from pyspark.sql import DataFrame
 
 
+def scratch_root(spark) -> str:
+    """The session's shared checkpoint folder (spark.checkpoint.dir), else its warehouse folder."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write `df` once and return a DataFrame over the written rows.
+    """Write `df` once as Parquet and return a DataFrame over the written rows.
 
-    Uses the reliable checkpoint in the session's checkpoint folder
-    (spark.checkpoint.dir) when one is set; otherwise writes Parquet into a new
-    folder under the session's warehouse folder.  Either survives the loss of an
-    executor, unlike a cache or a local checkpoint.
+    The rows go to a new folder under the session's checkpoint folder (or its
+    warehouse folder when none is set), in one columnar pass.  Unlike a cache or
+    a local checkpoint, the written rows survive the loss of an executor.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    path = f"{root}/_materialized/{uuid.uuid4().hex}"
+    path = f"{scratch_root(spark)}/materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

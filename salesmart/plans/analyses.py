@@ -9,7 +9,7 @@ orders at their latest revision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import mean, pct, round_half_up
@@ -204,18 +204,25 @@ GROUP BY 1, 2 ORDER BY margin_pct DESC NULLS LAST, category, subcategory
 
 @query
 def sales_by_color(src: Sources) -> DataFrame:
-    """Units, sales and share of all line sales per colour, NULL colour in its own labelled bucket."""
+    """Units, sales and share of all line sales per colour, NULL colour in its own labelled bucket.
+
+    Lines are summed per product, then per colour with one extra group for lines
+    of unknown products; the grand total is a sum over that handful of groups, so
+    the lines are read and de-duplicated once.
+    """
     per_product = (distinct_lines(src.order_line, ["product_id", "order_qty", "line_total"])
                    .groupBy("product_id")
                    .agg(F.sum("order_qty").alias("units"), F.sum("line_total").alias("sales")))
-    total = per_product.agg(F.sum("sales")).scalar()
-    colours = (per_product.join(products(src, ["color"]), "product_id")
-               .groupBy("color").agg(F.sum("units").cast("long").alias("units"),
-                                     F.sum("sales").alias("sales")))
+    known = products(src, ["color"]).withColumn("_known", F.lit(True))
+    groups = (per_product.join(known, "product_id", "left")
+              .groupBy("_known", "color").agg(F.sum("units").cast("long").alias("units"),
+                                              F.sum("sales").alias("sales")))
+    total = F.sum("sales").over(Window.partitionBy())
+    colours = groups.withColumn("_total", total).where(F.col("_known"))
     return (colours.select(
         F.coalesce("color", F.lit(NO_COLOUR_LABEL)).alias("color"),
         "units", round_half_up("sales").alias("sales"),
-        pct(F.col("sales"), total).alias("share_pct"),
+        pct(F.col("sales"), F.col("_total")).alias("share_pct"),
         F.col("color").alias("_raw"))
         .orderBy(F.desc("sales"), F.asc_nulls_first("_raw")).drop("_raw"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import round_half_up
 from salesmart.operators import latest_revisions
+from salesmart.operators.materialize import materialize
 from salesmart.operators.orders import distinct_lines
 from salesmart.plans.base import order_totals, query
 from salesmart.sources import Sources
@@ -43,8 +44,8 @@ def approx_top_products(src: Sources, min_share: float = 0.01) -> DataFrame:
     Counting distinct lines per product is a partial aggregate after the one
     de-duplication shuffle; the counts are exact, which is within any error bound.
     """
-    per_product = (distinct_lines(src.order_line, ["product_id"])
-                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_approx")))
+    per_product = materialize(distinct_lines(src.order_line, ["product_id"])
+                              .groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_approx")))
     total = per_product.agg(F.sum("lines_approx")).scalar()
     return per_product.where(F.col("lines_approx") >= F.lit(min_share) * total)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import mean, pct, round_half_up
 from salesmart.functions.dates import month_start
 from salesmart.operators import latest_revisions, surrogate_keys, top_n_per_group
+from salesmart.operators.materialize import materialize
 from salesmart.plans import sqltext as q
 from salesmart.plans.base import order_totals, query
 from salesmart.sources import Sources
@@ -50,11 +51,12 @@ def customer_rfm_scores(src: Sources, as_of=None) -> DataFrame:
     without gathering the customers into one partition.
     """
     per_order = order_totals(src, ["customer_id", "order_date"])
-    per_customer = per_order.groupBy("customer_id").agg(
+    # one row per customer, written once: the three orderings, the count and the final join read it
+    per_customer = materialize(per_order.groupBy("customer_id").agg(
         F.max(F.to_date("order_date")).alias("last_day"), F.count(F.lit(1)).alias("frequency"),
-        F.sum("sales").alias("monetary_exact"))
+        F.sum("sales").alias("monetary_exact")))
     as_of_col = (F.lit(as_of).cast("date") if as_of is not None
-                 else per_order.agg(F.max(F.to_date("order_date"))).scalar())
+                 else per_customer.agg(F.max("last_day")).scalar())
     n = per_customer.agg(F.count(F.lit(1))).scalar()
     base = per_customer.withColumn("recency_days", F.datediff(as_of_col, "last_day").cast("int"))
     r = surrogate_keys(base.select("customer_id", "recency_days"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_start
+from salesmart.operators.materialize import materialize
 from salesmart.plans import sqltext as q
 from salesmart.plans.base import products, query, sales_lines
 from salesmart.sources import Sources
@@ -27,7 +28,7 @@ def restock_forecast(src: Sources, alpha: float = 0.3) -> DataFrame:
     s_T = (1 − α)^(T−1) x_1 + Σ_(t≥2) α (1 − α)^(T−t) x_t, a plain weighted sum per
     group, so months without sales need no rows and no sequential pass is run.
     """
-    monthly = _monthly_units(src)
+    monthly = materialize(_monthly_units(src))
     first = monthly.agg(F.min("month")).scalar()
     last = monthly.agg(F.max("month")).scalar()
     big_t = F.months_between(last, first).cast("int") + 1

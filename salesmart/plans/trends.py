@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import mean, pct, round_half_up
 from salesmart.operators import cumulative_sum, rank_within, surrogate_keys, top_n_per_group
+from salesmart.operators.materialize import materialize
 from salesmart.plans import sqltext as q
 from salesmart.plans.base import order_totals, products, query, sales_lines
 from salesmart.sources import Sources
@@ -113,7 +114,9 @@ def moving_avg_daily_sales(src: Sources, days: int = 7) -> DataFrame:
     average divides by the number of period days in the window.
     """
     per_order = order_totals(src, ["order_date"])
-    daily = per_order.groupBy(F.to_date("order_date").alias("day")).agg(F.sum("sales").alias("day_sales"))
+    # one row per sales day, written once and read by the span, the calendar and the windows
+    daily = materialize(per_order.groupBy(F.to_date("order_date").alias("day"))
+                        .agg(F.sum("sales").alias("day_sales")))
     first_day = daily.agg(F.min("day")).scalar()
     last_day = daily.agg(F.max("day")).scalar()
     span = daily.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
@@ -145,11 +148,13 @@ def territory_sales_share(src: Sources) -> DataFrame:
     """Each territory's sales and share of all sales matched to orders (NULL or unknown territories included)."""
     per_order = order_totals(src, ["territory_id"])
     per_territory = per_order.groupBy("territory_id").agg(F.sum("sales").alias("sales"))
-    total = per_territory.agg(F.sum("sales")).scalar()
     territory = src.lookup("territory").select("territory_id", F.col("name").alias("region"))
-    return (per_territory.join(territory, "territory_id")
+    # a handful of groups (the territories, NULL and unknown ids): the total is summed over them
+    located = (per_territory.join(territory, "territory_id", "left")
+               .withColumn("_total", F.sum("sales").over(Window.partitionBy())))
+    return (located.where(F.col("region").isNotNull())
             .select("territory_id", "region", round_half_up("sales").alias("sales"),
-                    pct(F.col("sales"), total).alias("share_pct")))
+                    pct(F.col("sales"), F.col("_total")).alias("share_pct")))
 
 
 TERRITORY_SALES_SHARE_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES) + f"""
@@ -277,9 +282,9 @@ FROM l JOIN o ON l.order_id = o.order_id GROUP BY CUBE (o.online_order_flag, o.t
 def abc_product_classes(src: Sources, a_limit: int = 80, b_limit: int = 95) -> DataFrame:
     """Pareto classes of products by the share of sales of the products ranked before them."""
     from salesmart.operators.orders import distinct_lines
-    per_product = (distinct_lines(src.order_line, ["product_id", "line_total"])
-                   .groupBy("product_id").agg(F.sum("line_total").alias("sales"))
-                   .join(products(src, []), "product_id"))
+    per_product = materialize(distinct_lines(src.order_line, ["product_id", "line_total"])
+                              .groupBy("product_id").agg(F.sum("line_total").alias("sales"))
+                              .join(products(src, []), "product_id"))
     total = per_product.agg(F.sum("sales")).scalar()
     ordered = cumulative_sum(per_product, [F.desc("sales"), F.asc("product_id")], "sales",
                              out="before", inclusive=False)

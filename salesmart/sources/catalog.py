@@ -3,7 +3,9 @@
 `Sources` holds one lazily read DataFrame per source table.  Each table is read
 from `<root>/<name>.parquet` (or given directly as a DataFrame, as in tests),
 checked column by column against its declared schema and never cast: a missing
-column or a column of another type fails the load of that table.
+column or a column of another type fails the load of that table.  A file is
+checked on its first read in a process; later reads use the declared schema
+directly and skip schema inference.
 """
 
 from __future__ import annotations
@@ -45,6 +47,8 @@ class Sources:
 
     # size checks of fixed-size tables read from files, by file path, for the process
     _bounded_files: dict[str, bool] = {}
+    # files whose stored schema has been checked in this process; later reads skip inference
+    _checked_files: set[str] = set()
 
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: dict[str, DataFrame] | None = None):
@@ -76,9 +80,13 @@ class Sources:
             raise KeyError(f"unknown source table {name}")
         if name not in self._loaded:
             raw = self._given.get(name)
-            if raw is None:
-                raw = self.spark.read.parquet(self.path(name))
-            self._loaded[name] = check_schema(name, raw)
+            if raw is not None:
+                self._loaded[name] = check_schema(name, raw)
+            elif self.path(name) in Sources._checked_files:
+                self._loaded[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+            else:
+                self._loaded[name] = check_schema(name, self.spark.read.parquet(self.path(name)))
+                Sources._checked_files.add(self.path(name))
         return self._loaded[name]
 
     def __getattr__(self, name: str) -> DataFrame:
