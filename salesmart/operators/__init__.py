@@ -4,10 +4,12 @@ from salesmart.operators.geography import address_geography, attach_geography
 from salesmart.operators.history import distinct_versions, in_force, versions_in_force
 from salesmart.operators.numbering import cumulative_sum, rank_within, surrogate_keys
 from salesmart.operators.orders import distinct_lines, first_seen, latest_revisions
-from salesmart.operators.ranking import ranked, top_n_per_group, total_of
+from salesmart.operators.patterns import align_versions, point_in_time_lookup, rank_groups, share_of_total
+from salesmart.operators.ranking import top_n_per_group
 
 __all__ = [
-    "address_geography", "attach_geography", "cumulative_sum", "rank_within", "distinct_lines", "distinct_versions",
-    "first_seen", "in_force", "latest_revisions", "ranked", "surrogate_keys",
-    "top_n_per_group", "total_of", "versions_in_force",
+    "address_geography", "align_versions", "attach_geography", "point_in_time_lookup", "rank_groups",
+    "share_of_total", "cumulative_sum", "rank_within", "distinct_lines", "distinct_versions",
+    "first_seen", "in_force", "latest_revisions", "surrogate_keys",
+    "top_n_per_group", "versions_in_force",
 ]

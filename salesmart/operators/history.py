@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.operators.patterns import point_in_time_lookup
+
 
 def distinct_versions(cost_history: DataFrame) -> DataFrame:
     """One row per (product_id, start_date): copies of a version count once."""
@@ -22,20 +24,12 @@ def in_force(at: Column, start: Column, end: Column) -> Column:
 
 def versions_in_force(df: DataFrame, versions: DataFrame, at: str, key: str = "product_id",
                       prefix: str = "version_") -> DataFrame:
-    """Left interval join: each row of `df` once per version of its key in force at `at`.
+    """Each row of `df` once per cost version of its product in force at `at` (or once with NULLs).
 
-    The versions come as product_id, start_date, end_date, standard_cost; they are
-    attached as <prefix>start, <prefix>end and <prefix>cost.  A row without a
-    version in force is kept once, with NULLs.  The version table is a fixed-size
-    catalogue table, so the join is a hash join on the key with the interval as a
-    residual condition.
+    Adds <prefix>start and <prefix>cost; see point_in_time_lookup.  The version
+    table is a fixed-size catalogue table, so the join is a broadcast hash join on
+    the key with the interval as a residual condition.
     """
-    v = versions.select(
-        F.col("product_id").alias(f"{prefix}product_id"),
-        F.col("start_date").alias(f"{prefix}start"),
-        F.col("end_date").alias(f"{prefix}end"),
-        F.col("standard_cost").alias(f"{prefix}cost"),
-    )
-    cond = (F.col(key) == F.col(f"{prefix}product_id")) & in_force(
-        F.col(at), F.col(f"{prefix}start"), F.col(f"{prefix}end"))
-    return df.join(v, cond, "left").drop(f"{prefix}product_id")
+    return point_in_time_lookup(df, versions.withColumnRenamed("product_id", key), key=key, at=at,
+                                start="start_date", end="end_date", value="standard_cost",
+                                out=f"{prefix}cost").withColumnRenamed(f"{prefix}cost_start", f"{prefix}start")

@@ -1,4 +1,4 @@
-"""Ranking patterns: top n per group, ranked group lists and shares of a total."""
+"""Top n rows per group."""
 
 from __future__ import annotations
 
@@ -17,15 +17,3 @@ def top_n_per_group(df: DataFrame, by: Sequence[str], order_by: Sequence[Column]
     """
     w = Window.partitionBy(*by).orderBy(*order_by)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
-
-
-def ranked(df: DataFrame, order_by: Sequence[Column], n: int | None = None) -> DataFrame:
-    """Sort by the given order and keep the first n rows (all when n is None)."""
-    out = df.orderBy(*order_by)
-    return out.limit(n) if n is not None else out
-
-
-def total_of(df: DataFrame, value: Column | str) -> Column:
-    """The grand total of `value` over `df`, as a scalar subquery column."""
-    v = F.col(value) if isinstance(value, str) else value
-    return df.agg(F.sum(v)).scalar()

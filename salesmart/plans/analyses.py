@@ -9,12 +9,14 @@ orders at their latest revision.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions import mean, pct, round_half_up
 from salesmart.functions.dates import month_name
-from salesmart.operators import attach_geography, latest_revisions, top_n_per_group, versions_in_force
+from salesmart.operators import (
+    attach_geography, latest_revisions, rank_groups, share_of_total, top_n_per_group, versions_in_force,
+)
 from salesmart.operators.history import distinct_versions
 from salesmart.operators.orders import distinct_lines
 from salesmart.plans import sqltext as q
@@ -60,10 +62,10 @@ ORDER BY year DESC
 @query
 def best_year(src: Sources, n: int = 1) -> DataFrame:
     """The n years with the highest rounded sales, ties to the earlier year."""
-    yearly = (sales_lines(src, ["line_total"], ["order_date"])
-              .groupBy(F.year("order_date").cast("int").alias("year"))
-              .agg(round_half_up(F.sum("line_total")).alias("sales")))
-    return yearly.orderBy(F.desc("sales"), F.asc("year")).limit(n)
+    return rank_groups(sales_lines(src, ["line_total"], ["order_date"]),
+                       [F.year("order_date").cast("int").alias("year")],
+                       [round_half_up(F.sum("line_total")).alias("sales")],
+                       [F.desc("sales"), F.asc("year")], n)
 
 
 BEST_YEAR_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES) + f"""
@@ -217,8 +219,7 @@ def sales_by_color(src: Sources) -> DataFrame:
     groups = (per_product.join(known, "product_id", "left")
               .groupBy("_known", "color").agg(F.sum("units").cast("long").alias("units"),
                                               F.sum("sales").alias("sales")))
-    total = F.sum("sales").over(Window.partitionBy())
-    colours = groups.withColumn("_total", total).where(F.col("_known"))
+    colours = share_of_total(groups, "sales").where(F.col("_known"))
     return (colours.select(
         F.coalesce("color", F.lit(NO_COLOUR_LABEL)).alias("color"),
         "units", round_half_up("sales").alias("sales"),

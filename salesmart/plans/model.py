@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from salesmart.functions import customer_code, date_key, full_name
 from salesmart.functions.dates import day_name, iso_day_of_week, month_name
 from salesmart.operators import (
-    attach_geography, distinct_lines, latest_revisions, surrogate_keys, versions_in_force,
+    align_versions, attach_geography, distinct_lines, latest_revisions, surrogate_keys, versions_in_force,
 )
 from salesmart.operators.history import distinct_versions
 from salesmart.plans import sqltext as q
@@ -80,21 +80,15 @@ def dim_product(src: Sources, key_offset: int = 209) -> DataFrame:
     product = products(src, ["product_number", "name", "standard_cost", "color", "list_price",
                              "model_name", "subcategory_name", "category_name"])
     product = product.where(F.col("subcategory_name").isNotNull())
-    costs = src.lookup("cost_history").select(
-        "product_id", F.col("start_date").alias("v_start"), F.col("standard_cost").alias("v_cost"))
-    prices = src.lookup("price_history").select(
-        F.col("product_id").alias("p_product"), F.col("start_date").alias("p_start"),
-        F.col("list_price").alias("p_price"))
-    versions = product.join(costs, "product_id", "left")
-    priced = versions.join(
-        prices, (F.col("product_id") == F.col("p_product")) & F.col("v_start").eqNullSafe(F.col("p_start")),
-        "left")
-    keyed = surrogate_keys(priced, [F.col("product_id"), F.col("v_start").asc_nulls_first()],
+    costs = src.lookup("cost_history").select("product_id", "start_date", "standard_cost")
+    prices = src.lookup("price_history").select("product_id", "start_date", "list_price")
+    priced = align_versions(product, costs, prices, key="product_id", start="start_date")
+    keyed = surrogate_keys(priced, [F.col("product_id"), F.col("v_start_date").asc_nulls_first()],
                            key="product_key", offset=key_offset)
     return keyed.select(
         "product_key", F.col("product_number").alias("sku"), F.col("name").alias("product"),
-        F.coalesce("v_cost", "standard_cost").alias("standard_cost"), "color",
-        F.coalesce("p_price", "list_price").alias("list_price"),
+        F.coalesce("v_standard_cost", "standard_cost").alias("standard_cost"), "color",
+        F.coalesce("w_list_price", "list_price").alias("list_price"),
         F.col("model_name").alias("model"), F.col("subcategory_name").alias("subcategory"),
         F.col("category_name").alias("category"))
 

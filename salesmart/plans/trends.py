@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import mean, pct, round_half_up
-from salesmart.operators import cumulative_sum, rank_within, surrogate_keys, top_n_per_group
+from salesmart.operators import cumulative_sum, rank_within, share_of_total, surrogate_keys, top_n_per_group
 from salesmart.operators.materialize import materialize
 from salesmart.plans import sqltext as q
 from salesmart.plans.base import order_totals, products, query, sales_lines
@@ -150,8 +150,7 @@ def territory_sales_share(src: Sources) -> DataFrame:
     per_territory = per_order.groupBy("territory_id").agg(F.sum("sales").alias("sales"))
     territory = src.lookup("territory").select("territory_id", F.col("name").alias("region"))
     # a handful of groups (the territories, NULL and unknown ids): the total is summed over them
-    located = (per_territory.join(territory, "territory_id", "left")
-               .withColumn("_total", F.sum("sales").over(Window.partitionBy())))
+    located = share_of_total(per_territory.join(territory, "territory_id", "left"), "sales")
     return (located.where(F.col("region").isNotNull())
             .select("territory_id", "region", round_half_up("sales").alias("sales"),
                     pct(F.col("sales"), F.col("_total")).alias("share_pct")))

@@ -148,3 +148,40 @@ def test_top_n_uses_a_partial_group_limit(spark, sf001):
     df = top_customers_per_territory(Sources(spark, sf001))
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
+
+
+def test_point_in_time_lookup_matches_brute_force(spark):
+    import datetime as dt
+    from salesmart.operators import point_in_time_lookup
+    def day(d):
+        return dt.datetime(2021, 1, 1) + dt.timedelta(days=d)
+    hist = [(1, day(0), day(9), 10), (1, day(5), None, 11), (1, day(20), day(20), 12), (2, day(3), day(4), 20)]
+    facts = [(i, k, day(t) + dt.timedelta(hours=h), 99) for i, (k, t, h) in
+             enumerate([(1, 0, 0), (1, 7, 0), (1, 9, 0), (1, 9, 1), (1, 20, 0), (1, 20, 5), (2, 2, 0), (3, 5, 0)])]
+    h = spark.createDataFrame(hist, "k long, s timestamp_ntz, e timestamp_ntz, v int")
+    f = spark.createDataFrame(facts, "id int, k long, at timestamp_ntz, cur int")
+    got = sorted(tuple(r) for r in point_in_time_lookup(f, h, "k", "at", "s", "e", "v", fallback="cur")
+                 .select("id", "v").collect())
+    want = []
+    for i, k, at, cur in facts:
+        hits = [v for hk, s, e, v in hist if hk == k and s <= at and (e is None or at <= e)]
+        want += [(i, v) for v in hits] or [(i, cur)]
+    assert got == sorted(want)
+
+
+def test_align_versions_matches_null_starts(spark):
+    from salesmart.operators import align_versions
+    base = spark.createDataFrame([(1,), (2,), (3,)], "k long")
+    first = spark.createDataFrame([(1, "a", 5), (1, "b", 6)], "k long, start string, cost int")
+    second = spark.createDataFrame([(1, "a", 50), (2, None, 70), (3, "a", 80)], "k long, start string, price int")
+    got = sorted((r.k, r.v_start, r.w_price) for r in align_versions(base, first, second, "k", "start").collect())
+    assert got == [(1, "a", 50), (1, "b", None), (2, None, 70), (3, None, None)]
+
+
+def test_rank_groups_and_share_of_total(spark):
+    from salesmart.operators import rank_groups, share_of_total
+    df = spark.createDataFrame([("a", 5), ("b", 7), ("a", 4), ("c", 1)], "g string, v int")
+    top = rank_groups(df, ["g"], [F.sum("v").alias("s")], [F.desc("s"), F.asc("g")], n=2).collect()
+    assert [(r.g, r.s) for r in top] == [("a", 9), ("b", 7)]
+    shares = share_of_total(df.groupBy("g").agg(F.sum("v").alias("s")), "s").collect()
+    assert {r._total for r in shares} == {17}
