@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators import distinct_lines, latest_revisions
 from salesmart.plans import analyses, model, quality
 from salesmart.sinks import Warehouse
 from salesmart.sources import TABLE_NAMES, Sources
@@ -74,16 +75,18 @@ def build_star_schema(spark: SparkSession, path: str, warehouse: Warehouse | Non
 def sales_questions_report(spark: SparkSession, path: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Answer the fifteen business questions over one snapshot and write each answer as a table.
 
-    The snapshot is the order header and order line extracts as read once at the
-    start, so every answer sees the same rows.  Each answer is small and keeps
-    its question's row order in a single file.
+    The snapshot is written once at the start: the current revision of every
+    order and one row per order line, so every answer sees the same rows and
+    none repeats the de-duplication.  The catalogue tables are read once through
+    the same Sources.  Each answer is small and keeps its question's row order
+    in a single file.
     """
     wh = warehouse or Warehouse(spark)
     base = Sources(spark, path)
     frames = {name: base.table(name) for name in TABLE_NAMES}
-    for name in ("order_header", "order_line"):
-        frames[name] = wh.write(f"snapshot_{name}", frames[name])
-    src = Sources(spark, frames=frames)
+    frames["order_header"] = wh.write("snapshot_current_orders", latest_revisions(base.order_header))
+    frames["order_line"] = wh.write("snapshot_order_lines", distinct_lines(base.order_line))
+    src = Sources(spark, frames=frames, normalized=True)
     written = [(name, wh.write(name, question(src).coalesce(1))) for name, question in QUESTIONS]
     return _row_counts(written)
 

@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 from salesmart.functions import mean, pct, round_half_up
 from salesmart.functions.dates import month_name
 from salesmart.operators import (
-    attach_geography, latest_revisions, rank_groups, share_of_total, top_n_per_group, versions_in_force,
+    attach_geography, rank_groups, share_of_total, top_n_per_group, versions_in_force,
 )
 from salesmart.operators.history import distinct_versions
-from salesmart.operators.orders import distinct_lines
 from salesmart.plans import sqltext as q
-from salesmart.plans.base import catalog_lines, products, query, sales_lines
+from salesmart.plans.base import catalog_lines, current_orders_of, lines_of, products, query, sales_lines
 from salesmart.sources import Sources
 
 RESELLER_LABEL = "Reseller (B2B / Distribuidores)"
@@ -212,7 +211,7 @@ def sales_by_color(src: Sources) -> DataFrame:
     of unknown products; the grand total is a sum over that handful of groups, so
     the lines are read and de-duplicated once.
     """
-    per_product = (distinct_lines(src.order_line, ["product_id", "order_qty", "line_total"])
+    per_product = (lines_of(src, ["product_id", "order_qty", "line_total"])
                    .groupBy("product_id")
                    .agg(F.sum("order_qty").alias("units"), F.sum("line_total").alias("sales")))
     known = products(src, ["color"]).withColumn("_known", F.lit(True))
@@ -327,7 +326,7 @@ ORDER BY sales DESC, o.online_order_flag NULLS FIRST
 @query
 def payment_method_usage(src: Sources) -> DataFrame:
     """Number of current orders per stored card type; no card, unknown card and NULL type share a bucket."""
-    per_card = (latest_revisions(src.order_header, ["order_id", "credit_card_id"])
+    per_card = (current_orders_of(src, ["credit_card_id"])
                 .groupBy("credit_card_id").agg(F.count(F.lit(1)).alias("orders")))
     cards = src.credit_card.select(F.col("card_id").alias("credit_card_id"), "card_type")
     g = (per_card.join(cards, "credit_card_id", "left")

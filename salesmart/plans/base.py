@@ -27,6 +27,21 @@ def query(fn):
     return run
 
 
+def current_orders_of(src: Sources, cols: Sequence[str]) -> DataFrame:
+    """Each order's current revision with the given columns (a projection on a normalised snapshot)."""
+    cols = list(dict.fromkeys(["order_id", *cols]))
+    if src.normalized:
+        return src.order_header.select(*cols)
+    return latest_revisions(src.order_header, cols)
+
+
+def lines_of(src: Sources, cols: Sequence[str], cluster_by_order: bool = False) -> DataFrame:
+    """One row per line_id with the given columns (a projection on a normalised snapshot)."""
+    if src.normalized:
+        return src.order_line.select(*dict.fromkeys(["line_id", *cols]))
+    return distinct_lines(src.order_line, cols, cluster_by_order=cluster_by_order)
+
+
 def sales_lines(src: Sources, line_cols: Sequence[str], order_cols: Sequence[str],
                 how: str = "inner") -> DataFrame:
     """Distinct order lines joined on order_id to the latest revision of their order.
@@ -34,8 +49,8 @@ def sales_lines(src: Sources, line_cols: Sequence[str], order_cols: Sequence[str
     Both sides are hash partitioned on order_id once; the copies of a line are
     removed inside those partitions, so the join adds no shuffle.
     """
-    lines = distinct_lines(src.order_line, ["order_id", *line_cols], cluster_by_order=True)
-    orders = latest_revisions(src.order_header, ["order_id", *order_cols])
+    lines = lines_of(src, ["order_id", *line_cols], cluster_by_order=True)
+    orders = current_orders_of(src, order_cols)
     return lines.join(orders, "order_id", how)
 
 
@@ -45,7 +60,7 @@ def catalog_lines(src: Sources, line_cols: Sequence[str], product_cols: Sequence
 
     categorised keeps products whose subcategory_name and category_name are both set.
     """
-    lines = distinct_lines(src.order_line, ["product_id", *line_cols])
+    lines = lines_of(src, ["product_id", *line_cols])
     product = products(src, product_cols, categorised)
     return lines.join(product, "product_id")
 
@@ -73,11 +88,11 @@ def order_totals(src: Sources, order_cols: Sequence[str], how: str = "inner") ->
     lines, so it and the join to the orders add no shuffle.  With how='right'
     orders without lines are kept (lines 0, units 0, sales 0).
     """
-    lines = distinct_lines(src.order_line, ["order_id", "order_qty", "line_total"], cluster_by_order=True)
+    lines = lines_of(src, ["order_id", "order_qty", "line_total"], cluster_by_order=True)
     per_order = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("order_qty").cast("long").alias("units"),
         F.sum("line_total").alias("sales"))
-    orders = latest_revisions(src.order_header, ["order_id", *order_cols])
+    orders = current_orders_of(src, order_cols)
     out = per_order.join(orders, "order_id", how)
     if how in ("right", "right_outer"):
         out = out.fillna({"lines": 0, "units": 0}).withColumn(

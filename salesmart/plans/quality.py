@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions import pct, round_half_up
 from salesmart.functions.text import name_key
-from salesmart.operators import first_seen, latest_revisions, versions_in_force
+from salesmart.operators import latest_revisions, versions_in_force
 from salesmart.operators.history import distinct_versions
 from salesmart.operators.orders import ORDER_COLUMNS, distinct_lines
 from salesmart.plans import sqltext as q

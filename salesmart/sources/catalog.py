@@ -51,8 +51,11 @@ class Sources:
     _checked_files: set[str] = set()
 
     def __init__(self, spark: SparkSession, root: str | None = None,
-                 frames: dict[str, DataFrame] | None = None):
+                 frames: dict[str, DataFrame] | None = None, normalized: bool = False):
+        """normalized=True declares that order_header already holds only each order's
+        current revision and order_line one row per line_id, so queries skip those steps."""
         self.spark = spark
+        self.normalized = normalized
         self.root = root.rstrip("/") if root else None
         self._given = dict(frames or {})
         self._loaded: dict[str, DataFrame] = {}
