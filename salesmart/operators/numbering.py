@@ -55,7 +55,9 @@ def rank_within(df: DataFrame, by: Sequence[str], value: str, rank_col: str = "r
     (group, value) pair minus the first position of its group, plus one.
     """
     val = F.col(value).desc() if descending else F.col(value).asc()
-    pos = surrogate_keys(df, [*[F.col(c) for c in by], val], key="_rk_pos")
+    # a hash of the whole row breaks ties, so one heavily repeated value can span range partitions
+    tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
+    pos = surrogate_keys(df, [*[F.col(c) for c in by], val, tiebreak], key="_rk_pos")
     first_of_value = pos.groupBy(*by, value).agg(F.min("_rk_pos").alias("_rk_vpos"))
     first_of_group = pos.groupBy(*by).agg(F.min("_rk_pos").alias("_rk_gpos"))
     ranks = (first_of_value.join(first_of_group, list(by))

@@ -45,13 +45,13 @@ def distinct_lines(order_line: DataFrame, columns: Sequence[str] | None = None,
                    cluster_by_order: bool = False) -> DataFrame:
     """One row per line_id, with the given columns.
 
-    With cluster_by_order the lines are hash partitioned on order_id first and the
-    copies removed within those partitions (copies share their order_id), so a
-    following join or aggregation on order_id needs no further shuffle.
+    The de-duplication is an aggregate with a map-side partial step, so even a
+    line resent a huge number of times collapses to one row per task before
+    the shuffle.  Copies share their order_id, so with cluster_by_order the key
+    is (order_id, line_id) and order_id is always kept.
     """
     cols = list(dict.fromkeys(["line_id", *(columns or order_line.columns)]))
     if cluster_by_order:
         cols = list(dict.fromkeys(["order_id", *cols]))
-        return (order_line.select(*cols).repartition("order_id")
-                .dropDuplicates(["order_id", "line_id"]))
+        return order_line.select(*cols).dropDuplicates(["order_id", "line_id"])
     return order_line.select(*cols).dropDuplicates(["line_id"])

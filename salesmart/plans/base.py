@@ -46,8 +46,8 @@ def sales_lines(src: Sources, line_cols: Sequence[str], order_cols: Sequence[str
                 how: str = "inner") -> DataFrame:
     """Distinct order lines joined on order_id to the latest revision of their order.
 
-    Both sides are hash partitioned on order_id once; the copies of a line are
-    removed inside those partitions, so the join adds no shuffle.
+    Copies of lines and of order revisions are collapsed by aggregates with a
+    map-side step before any shuffle; the join then meets both on order_id.
     """
     lines = lines_of(src, ["order_id", *line_cols], cluster_by_order=True)
     orders = current_orders_of(src, order_cols)
@@ -84,9 +84,9 @@ def units_sum(col: str = "order_qty") -> F.Column:
 def order_totals(src: Sources, order_cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Per current order: its distinct lines' count, units and sales, with order columns.
 
-    The line aggregate runs inside the order_id partitions of the de-duplicated
-    lines, so it and the join to the orders add no shuffle.  With how='right'
-    orders without lines are kept (lines 0, units 0, sales 0).
+    The per-order aggregate and the join to the orders share one hash
+    partitioning on order_id.  With how='right' orders without lines are kept
+    (lines 0, units 0, sales 0).
     """
     lines = lines_of(src, ["order_id", "order_qty", "line_total"], cluster_by_order=True)
     per_order = lines.groupBy("order_id").agg(

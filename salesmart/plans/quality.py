@@ -103,8 +103,10 @@ def _checked_orders(src: Sources) -> DataFrame:
     customers = src.sales_customer.select("customer_id", F.lit(True).alias("_c"))
     territories = src.lookup("territory").select("territory_id", F.lit(True).alias("_t"))
     cards = src.credit_card.select(F.col("card_id").alias("credit_card_id"), F.lit(True).alias("_k"))
-    j = (orders.join(customers, "customer_id", "left").join(territories, "territory_id", "left")
-         .join(cards, "credit_card_id", "left"))
+    j = orders.join(customers, "customer_id", "left").join(territories, "territory_id", "left")
+    # orders without a card id (possibly a large share) skip the card join instead of piling into one task
+    with_card = j.where(F.col("credit_card_id").isNotNull()).join(cards, "credit_card_id", "left")
+    j = with_card.unionByName(j.where(F.col("credit_card_id").isNull()).withColumn("_k", F.lit(None).cast("boolean")))
     order_day = F.to_date("order_date").cast("timestamp_ntz")
     reason = _first_reason([
         ("unknown_customer", F.col("_c").isNull()),

@@ -310,8 +310,9 @@ def order_value_percentiles(src: Sources, quantiles=(0.5, 0.9, 0.99)) -> DataFra
     (year, value) order, so no year is gathered into one task.
     """
     per_order = order_totals(src, ["order_date"]).select(
-        F.year("order_date").cast("int").alias("year"), F.col("sales").alias("value"))
-    pos = surrogate_keys(per_order, ["year", "value"], key="pos")
+        "order_id", F.year("order_date").cast("int").alias("year"), F.col("sales").alias("value"))
+    # order_id breaks ties, so a heavily repeated value can span range partitions
+    pos = surrogate_keys(per_order, ["year", "value", "order_id"], key="pos")
     years = pos.groupBy("year").agg(F.min("pos").alias("first"), F.count(F.lit(1)).alias("orders"))
     names = [f"p{round(p * 100)}" for p in quantiles]
     targets = years.select("year", "orders", *[

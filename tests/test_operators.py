@@ -118,10 +118,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lines_meet_orders_with_one_shuffle_each(spark, sf001):
+def test_copies_collapse_on_the_map_side_before_any_shuffle(spark, sf001):
     df = analyses.best_year(Sources(spark, sf001))
-    plan = _plan(df)
-    assert plan.count("hashpartitioning(order_id") == 2, plan
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first" in plan and "partial_max_by" in plan, plan
+    assert "REPARTITION_BY_COL" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
