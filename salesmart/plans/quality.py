@@ -231,7 +231,7 @@ def cost_coverage_by_product(src: Sources) -> DataFrame:
         F.count(F.when(F.col("k") >= 2, 1)).alias("multi_lines"),
         F.count(F.when(F.col("k") == 0, 1)).alias("unmatched_lines"))
     with_history = src.lookup("cost_history").select("product_id").distinct().withColumn("h", F.lit(True))
-    return (g.join(F.broadcast(with_history), "product_id", "left")
+    return (g.join(with_history, "product_id", "left")
             .select("product_id", F.coalesce("h", F.lit(False)).alias("has_history"), "lines",
                     "single_lines", "multi_lines", "unmatched_lines"))
 
