@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators import latest_revisions
+from salesmart.operators.materialize import materialize
 from salesmart.operators.orders import distinct_lines
 from salesmart.plans import sqltext as q
 from salesmart.plans.base import query
@@ -57,8 +58,12 @@ BASKET_PRODUCT_PAIRS_SQL = _BASKETS_SQL + "SELECT * FROM pairs WHERE orders >= 2
 
 @query
 def association_rules(src: Sources, min_orders: int = 20, min_confidence: float = 0.1) -> DataFrame:
-    """Rules antecedent → consequent with support, confidence and lift, above both thresholds."""
-    b = baskets(src)
+    """Rules antecedent → consequent with support, confidence and lift, above both thresholds.
+
+    The baskets (two narrow columns) are written once; the order count, the
+    product counts and the pairs all read them.
+    """
+    b = materialize(baskets(src))
     n = b.agg(F.countDistinct("order_id")).scalar()
     single = _product_orders(b)
     pairs = _pair_counts(b, min_orders)
