@@ -22,6 +22,8 @@ from salesmart.plans import sqltext as q
 from salesmart.plans.base import catalog_lines, current_orders_of, lines_of, products, query, sales_lines
 from salesmart.sources import Sources
 
+# Result labels: the channel of an offline order and of an online one, the bucket of products
+# without a colour and the bucket of orders without a known card.
 RESELLER_LABEL = "Reseller (B2B / Distribuidores)"
 INTERNET_LABEL = "Internet (B2C / Venta Directa)"
 NO_COLOUR_LABEL = "Sin Color / N/A"

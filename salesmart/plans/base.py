@@ -73,14 +73,6 @@ def products(src: Sources, cols: Sequence[str], categorised: bool = False) -> Da
     return product.select(*dict.fromkeys(["product_id", *cols]))
 
 
-def sales_sum(col: str = "line_total") -> F.Column:
-    return F.sum(col)
-
-
-def units_sum(col: str = "order_qty") -> F.Column:
-    return F.sum(col).cast("long")
-
-
 def order_totals(src: Sources, order_cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Per current order: its distinct lines' count, units and sales, with order columns.
 
