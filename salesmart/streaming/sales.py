@@ -19,6 +19,7 @@ lines arriving before their order are all absorbed by the recomputation.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +69,31 @@ class SalesState:
         return Sources(self.spark, frames=frames)
 
 
-def _run(spark: SparkSession, streams, checkpoint_dir: str, handle) -> None:
-    """Run each (name, streaming DataFrame) to the end of its available input, one after another."""
+def _run(spark: SparkSession, streams, checkpoint_dir: str, handle, every: str | None = None):
+    """Run the (name, streaming DataFrame) pairs of one job.
+
+    By default each stream is taken to the end of its available input, one
+    after the other (availableNow), which suits scheduled runs and restarts.
+    With `every` (e.g. "1 minute") all streams run continuously on that
+    processing-time trigger and the started queries are returned; their batch
+    handlers take a lock, so batches of the two feeds never interleave.
+    """
+    lock = threading.Lock()
+
+    def guarded(name, batch):
+        with lock:
+            handle(name, batch)
+
+    started = []
     for name, stream in streams:
-        query = (stream.writeStream
-                 .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
-                 .foreachBatch(lambda batch, batch_id, _name=name: handle(_name, batch))
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
+        writer = (stream.writeStream
+                  .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
+                  .foreachBatch(lambda batch, batch_id, _name=name: guarded(_name, batch)))
+        if every:
+            started.append(writer.trigger(processingTime=every).start())
+        else:
+            writer.trigger(availableNow=True).start().awaitTermination()
+    return started
 
 
 def _ingest(state: SalesState, name: str, batch: DataFrame):
@@ -93,7 +110,7 @@ def _ingest(state: SalesState, name: str, batch: DataFrame):
 # ---------------------------------------------------------------- current orders
 
 def run_current_orders(spark: SparkSession, feed_dir: str, state_dir: str, checkpoint_dir: str,
-                       files_per_batch: int | None = 1) -> None:
+                       files_per_batch: int | None = 1, every: str | None = None):
     """Keep the current-orders table up to date from the order header feed."""
     state = SalesState(spark, state_dir)
     table = state.output("current_orders", ["order_id"])
@@ -107,7 +124,8 @@ def run_current_orders(spark: SparkSession, feed_dir: str, state_dir: str, check
         table.append(merged, version)
         state.progress.record(version, "batch", dt.datetime(1970, 1, 1))
 
-    _run(spark, [("order_header", feed(spark, "order_header", feed_dir, files_per_batch))], checkpoint_dir, handle)
+    return _run(spark, [("order_header", feed(spark, "order_header", feed_dir, files_per_batch))],
+                checkpoint_dir, handle, every)
 
 
 def current_orders_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -117,7 +135,7 @@ def current_orders_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- sales fact
 
 def run_fact_sales(spark: SparkSession, order_feed: str, line_feed: str, static: Sources, state_dir: str,
-                   checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
+                   checkpoint_dir: str, files_per_batch: int | None = 1, every: str | None = None):
     """Keep the sales fact current: each batch re-derives the fact rows of the orders it touched."""
     state = SalesState(spark, state_dir)
     table = state.output("fact_sales", ["sales_order_line_key"])
@@ -132,8 +150,9 @@ def run_fact_sales(spark: SparkSession, order_feed: str, line_feed: str, static:
         table.append(rows.select(*model.FACT_COLUMNS, DELETED), version)
         state.progress.record(version, "arrival_clock", clock)
 
-    _run(spark, [("order_header", feed(spark, "order_header", order_feed, files_per_batch)),
-                 ("order_line", feed(spark, "order_line", line_feed, files_per_batch))], checkpoint_dir, handle)
+    return _run(spark, [("order_header", feed(spark, "order_header", order_feed, files_per_batch)),
+                        ("order_line", feed(spark, "order_line", line_feed, files_per_batch))],
+                checkpoint_dir, handle, every)
 
 
 def fact_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -143,7 +162,7 @@ def fact_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- channel totals
 
 def run_channel_totals(spark: SparkSession, order_feed: str, line_feed: str, state_dir: str,
-                       checkpoint_dir: str, files_per_batch: int | None = 1) -> None:
+                       checkpoint_dir: str, files_per_batch: int | None = 1, every: str | None = None):
     """Keep per-order channel contributions current; totals are summed from them on read."""
     state = SalesState(spark, state_dir)
     table = state.output("order_channel", ["order_id"])
@@ -158,8 +177,9 @@ def run_channel_totals(spark: SparkSession, order_feed: str, line_feed: str, sta
         table.append(rows, version)
         state.progress.record(version, "arrival_clock", clock)
 
-    _run(spark, [("order_header", feed(spark, "order_header", order_feed, files_per_batch)),
-                 ("order_line", feed(spark, "order_line", line_feed, files_per_batch))], checkpoint_dir, handle)
+    return _run(spark, [("order_header", feed(spark, "order_header", order_feed, files_per_batch)),
+                        ("order_line", feed(spark, "order_line", line_feed, files_per_batch))],
+                checkpoint_dir, handle, every)
 
 
 def channel_totals_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -197,7 +217,8 @@ def _daily_for(src: Sources, days: DataFrame, allowance_hours: int) -> DataFrame
 
 
 def run_daily_sales(spark: SparkSession, order_feed: str, line_feed: str, state_dir: str, checkpoint_dir: str,
-                    allowance_hours: int = 168, files_per_batch: int | None = 1, flush: bool = False) -> None:
+                    allowance_hours: int = 168, files_per_batch: int | None = 1, flush: bool = False,
+                    every: str | None = None):
     """Keep daily sales of on-time orders, emitting a day only once its lateness allowance has passed.
 
     The arrival clock is the latest modified_date seen.  Day D closes when the
@@ -231,8 +252,11 @@ def run_daily_sales(spark: SparkSession, order_feed: str, line_feed: str, state_
         emit(version, closed_touched.unionByName(newly_closed).distinct())
         state.progress.record(version, "arrival_clock", clock)
 
-    _run(spark, [("order_header", feed(spark, "order_header", order_feed, files_per_batch)),
-                 ("order_line", feed(spark, "order_line", line_feed, files_per_batch))], checkpoint_dir, handle)
+    started = _run(spark, [("order_header", feed(spark, "order_header", order_feed, files_per_batch)),
+                           ("order_line", feed(spark, "order_line", line_feed, files_per_batch))],
+                   checkpoint_dir, handle, every)
+    if started:
+        return started
     if flush:
         version = state.progress.last_batch() + 1
         emit(version, state.orders.read().select(F.to_date("order_date").alias("day")).distinct())

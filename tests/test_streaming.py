@@ -107,3 +107,23 @@ def test_daily_sales_leave_out_late_orders(spark, tmp_path):
     got = {r.day.isoformat(): (r.orders, r.units) for r in sales.daily_sales_table(spark, state).collect()}
     # order 2 first arrived 15 days after its order date; order 1 moved to 2021-04-02
     assert got == {"2021-04-02": (1, 3), "2021-03-06": (1, 4)}
+
+
+def test_continuous_mode_reaches_the_same_fact(spark, tmp_path):
+    static = _static(spark)
+    feed, state, ckpt = str(tmp_path / "feed"), str(tmp_path / "state"), str(tmp_path / "ckpt")
+    batches = _feed_batches()
+    for i, b in enumerate(batches):
+        for table, rows in b.items():
+            if rows:
+                _publish(spark, feed, table, rows, f"b{i}")
+    started = sales.run_fact_sales(spark, f"{feed}/order_header", f"{feed}/order_line", static, state, ckpt,
+                                   every="1 second")
+    try:
+        for q in started:
+            q.processAllAvailable()
+    finally:
+        for q in started:
+            q.stop()
+    want = model.fact_sales(_whole(spark, static, batches))
+    assert_same(sales.fact_sales_table(spark, state), [tuple(r) for r in want.collect()])
