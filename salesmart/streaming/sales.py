@@ -31,7 +31,7 @@ from salesmart.plans.base import order_totals
 from salesmart.plans.quality import merge_current_orders
 from salesmart.plans.trends import monthly_sales
 from salesmart.sources import SCHEMAS, Sources
-from salesmart.streaming.state import DELETED, ChangeLog, Progress, VersionedTable
+from salesmart.streaming.state import DELETED, ChangeLog, Progress, VersionedTable, touched_ranges
 
 STATIC_TABLES = ("product", "sales_customer", "territory")
 
@@ -58,11 +58,16 @@ class SalesState:
         return VersionedTable(self.spark, f"{self.root}/out/{name}", keys)
 
     def sources(self, static: Sources | None = None, order_ids: DataFrame | None = None) -> Sources:
-        """A Sources view over the logs (optionally only some orders) plus the static tables."""
-        orders, lines = self.orders.read(), self.lines.read()
-        if order_ids is not None:
-            orders = orders.join(order_ids, "order_id", "left_semi")
-            lines = lines.join(order_ids, "order_id", "left_semi")
+        """A Sources view over the logs (optionally only some orders) plus the static tables.
+
+        With order_ids only the log partitions of their order-id ranges are read.
+        """
+        if order_ids is None:
+            orders, lines = self.orders.read(), self.lines.read()
+        else:
+            ranges = touched_ranges(order_ids)
+            orders = self.orders.read(ranges).join(order_ids, "order_id", "left_semi")
+            lines = self.lines.read(ranges).join(order_ids, "order_id", "left_semi")
         frames = {"order_header": orders, "order_line": lines}
         if static is not None:
             frames.update({name: static.table(name) for name in STATIC_TABLES})
@@ -242,7 +247,7 @@ def run_daily_sales(spark: SparkSession, order_feed: str, line_feed: str, state_
         before = closed_before(state.progress.last("arrival_clock"))
         version, touched, clock = _ingest(state, name, batch)
         now = closed_before(clock)
-        orders = state.orders.read().join(touched, "order_id", "left_semi")
+        orders = state.orders.read(touched_ranges(touched)).join(touched, "order_id", "left_semi")
         days = orders.select(F.to_date("order_date").alias("day"))
         all_days = state.orders.read().select(F.to_date("order_date").alias("day"))
         newly_closed = all_days.where(F.col("day") <= F.lit(now)) if now else all_days.limit(0)
@@ -292,7 +297,7 @@ def refresh_monthly_sales(spark: SparkSession, order_header: DataFrame, order_li
     state.orders.append(fresh["order_header"], version)
     state.lines.append(fresh["order_line"], version)
     touched = fresh["order_header"].select("order_id").unionByName(fresh["order_line"].select("order_id")).distinct()
-    months = (state.orders.read().join(touched, "order_id", "left_semi")
+    months = (state.orders.read(touched_ranges(touched)).join(touched, "order_id", "left_semi")
               .select(F.year("order_date").cast("int").alias("year"),
                       F.month("order_date").cast("int").alias("month")).distinct())
     month_keys = months.select((F.col("year") * 100 + F.col("month")).alias("ym"))

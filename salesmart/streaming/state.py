@@ -18,6 +18,19 @@ from pyspark.errors import AnalysisException
 
 BATCH = "_batch"
 DELETED = "_deleted"
+RANGE = "_order_range"
+# Width of the order-id ranges that change logs are partitioned by.  Order ids grow over time and a
+# batch mostly touches recent orders, so it reads few ranges.
+ORDER_ID_RANGE = 1_000_000
+
+
+def order_range(order_id) -> F.Column:
+    return F.floor(order_id / F.lit(ORDER_ID_RANGE)).cast("long")
+
+
+def touched_ranges(order_ids: DataFrame) -> list[int]:
+    """The distinct order-id ranges of some orders (a short list: a few per batch)."""
+    return sorted(r[0] for r in order_ids.select(order_range(F.col("order_id")).alias("r")).distinct().collect())
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -29,18 +42,26 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 class ChangeLog:
-    """Append-only rows of one feed, tagged with the batch that brought them."""
+    """Append-only rows of one feed, tagged with the batch that brought them.
+
+    Stored partitioned by order-id range, so a reader that knows which orders it
+    needs reads only their ranges.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema):
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        rows.withColumn(BATCH, F.lit(batch).cast("long")).write.mode("append").parquet(self.path)
+        (rows.withColumn(BATCH, F.lit(batch).cast("long")).withColumn(RANGE, order_range(F.col("order_id")))
+         .write.mode("append").partitionBy(RANGE).parquet(self.path))
 
-    def read(self) -> DataFrame:
+    def read(self, ranges: list[int] | None = None) -> DataFrame:
+        """All rows, or only those in the given order-id ranges (read by partition pruning)."""
         stored = _read(self.spark, self.path)
         if stored is None:
             return self.spark.createDataFrame([], self.schema)
+        if ranges is not None:
+            stored = stored.where(F.col(RANGE).isin(ranges))
         return stored.select(*self.schema.fieldNames())
 
 
