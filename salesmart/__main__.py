@@ -39,7 +39,8 @@ def main(argv=None) -> int:
     from salesmart import jobs
     from salesmart.sinks import Warehouse
 
-    spark = SparkSession.builder.appName(f"salesmart-{args.command}").getOrCreate()
+    spark = (SparkSession.builder.appName(f"salesmart-{args.command}")
+             .config("spark.ui.enabled", "false").getOrCreate())
     if args.command == "query":
         queries = all_queries()
         if args.name not in queries:
