@@ -133,3 +133,41 @@ CUSTOMER_LIFETIME_VALUE_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES, q.DIST
 SELECT customer_id, orders, CAST(months_active AS BIGINT) AS months_active, {q.r2('s')} AS sales, {q.r2('c')} AS cost,
        {q.r2('s - c')} AS profit, {q.ratio('s - c', 's')} AS margin_pct FROM g
 """
+
+
+@query
+def margin_by_channel_month(src: Sources) -> DataFrame:
+    """Monthly sales, cost at historical cost, profit and margin per stored online flag (NULL apart).
+
+    Each line is costed once, at the cost version in force on its order date
+    (latest start when several are), else at the product's current cost.
+    """
+    lines = (sales_lines(src, ["product_id", "order_qty", "line_total"], ["order_date", "online_order_flag"])
+             .join(products(src, ["standard_cost"]), "product_id"))
+    costed = versions_in_force(lines, distinct_versions(src.lookup("cost_history")), at="order_date")
+    per_line = (costed.groupBy("order_id", "line_id")
+                .agg(F.first("order_date").alias("order_date"), F.first("online_order_flag").alias("is_online"),
+                     F.first("line_total").alias("line_total"),
+                     (F.first("order_qty") * F.coalesce(F.max_by("version_cost", "version_start"),
+                                                        F.first("standard_cost"))).alias("cost")))
+    g = per_line.groupBy(F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month"),
+                         "is_online").agg(F.sum("line_total").alias("sales"), F.sum("cost").alias("cost"))
+    profit = F.col("sales") - F.col("cost")
+    return g.select("year", "month", "is_online", round_half_up("sales").alias("sales"),
+                    round_half_up("cost").alias("cost"), round_half_up(profit).alias("profit"),
+                    pct(profit, F.col("sales")).alias("margin_pct"))
+
+
+MARGIN_BY_CHANNEL_MONTH_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES, q.DISTINCT_COSTS) + f"""
+, j AS (SELECT l.line_id, o.order_date, o.online_order_flag, l.line_total, l.order_qty, p.standard_cost,
+               max_by(ch.standard_cost, ch.start_date) AS vc
+        FROM l JOIN o ON l.order_id = o.order_id JOIN product p ON l.product_id = p.product_id
+        LEFT JOIN ch ON ch.product_id = l.product_id AND o.order_date >= ch.start_date
+             AND (ch.end_date IS NULL OR o.order_date <= ch.end_date)
+        GROUP BY 1, 2, 3, 4, 5, 6)
+, g AS (SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+               online_order_flag AS is_online, sum(line_total) AS s, sum(order_qty * coalesce(vc, standard_cost)) AS c
+        FROM j GROUP BY 1, 2, 3)
+SELECT year, month, is_online, {q.r2('s')} AS sales, {q.r2('c')} AS cost, {q.r2('s - c')} AS profit,
+       {q.ratio('s - c', 's')} AS margin_pct FROM g
+"""
