@@ -31,7 +31,7 @@ from salesmart.plans.base import order_totals
 from salesmart.plans.quality import merge_current_orders
 from salesmart.plans.trends import monthly_sales
 from salesmart.sources import SCHEMAS, Sources
-from salesmart.streaming.state import DELETED, ChangeLog, Progress, VersionedTable, touched_ranges
+from salesmart.streaming.state import DELETED, ChangeLog, Progress, VersionedTable, ntz, touched_ranges
 
 STATIC_TABLES = ("product", "sales_customer", "territory")
 
@@ -291,7 +291,7 @@ def refresh_monthly_sales(spark: SparkSession, order_header: DataFrame, order_li
     for name, df in (("order_header", order_header), ("order_line", order_line)):
         rows = df.select(*SCHEMAS[name].fieldNames())
         if marks[name] is not None:
-            rows = rows.where(F.col("modified_date") > F.lit(marks[name]))
+            rows = rows.where(F.col("modified_date") > ntz(marks[name]))
         fresh[name] = rows
     new_marks = {name: fresh[name].agg(F.max("modified_date")).collect()[0][0] for name in fresh}
     state.orders.append(fresh["order_header"], version)

@@ -24,6 +24,13 @@ RANGE = "_order_range"
 ORDER_ID_RANGE = 1_000_000
 
 
+def ntz(value) -> F.Column:
+    """A timestamp-without-zone literal built from text, so no session or process zone shifts it."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def order_range(order_id) -> F.Column:
     return F.floor(order_id / F.lit(ORDER_ID_RANGE)).cast("long")
 
@@ -98,7 +105,7 @@ class Progress:
 
     def record(self, batch: int, name: str, value) -> None:
         row = self.spark.range(1).select(F.lit(batch).cast("long").alias(BATCH), F.lit(name).alias("name"),
-                                         F.lit(value).cast("timestamp_ntz").alias("value"))
+                                         ntz(value).alias("value"))
         row.write.mode("append").parquet(self.path)
 
     def last(self, name: str):

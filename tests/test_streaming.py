@@ -127,3 +127,27 @@ def test_continuous_mode_reaches_the_same_fact(spark, tmp_path):
             q.stop()
     want = model.fact_sales(_whole(spark, static, batches))
     assert_same(sales.fact_sales_table(spark, state), [tuple(r) for r in want.collect()])
+
+
+def test_incremental_monthly_sales_under_a_non_utc_session_zone(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from salesmart.plans import trends
+
+    static = _static(spark)
+    whole = _whole(spark, static, _feed_batches())
+    header, lines = whole.order_header, whole.order_line
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        state = str(tmp_path / "monthly")
+        for cut in (dt.datetime(2021, 3, 10), dt.datetime(2021, 3, 10), None):
+            if cut is None:
+                h, ln = header, lines
+            else:
+                h = header.where(F.col("modified_date") < F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
+                ln = lines.where(F.col("modified_date") < F.lit(cut.isoformat(sep=" ")).cast("timestamp_ntz"))
+            got = sales.refresh_monthly_sales(spark, h, ln, state)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(got, [tuple(r) for r in trends.monthly_sales(whole).collect()])
