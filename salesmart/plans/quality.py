@@ -331,3 +331,58 @@ def duplicate_person_names(src: Sources) -> DataFrame:
         F.count(F.lit(1)).alias("persons"), F.min("entity_id").alias("min_entity_id"),
         F.max("entity_id").alias("max_entity_id"))
     return g.where(F.col("persons") >= 2)
+
+
+@query
+def cost_history_gaps(src: Sources) -> DataFrame:
+    """Per product with cost history: sold lines that found no version in force, by where they fell.
+
+    A line of such a product with no version in force on its order date is
+    'before_first' (earlier than the first version's start), 'after_last' (later
+    than the end of the last version, when every version is closed) or 'gap'
+    (between versions).  These lines fall back to the current cost in the margin
+    queries.  Columns: product_id, and lines and sales (rounded once) per class.
+    """
+    per_line = (_line_versions(src).groupBy("order_id", "line_id")
+                .agg(F.first("product_id").alias("product_id"), F.first("order_date").alias("order_date"),
+                     F.first("line_total").alias("line_total"), F.count("version_start").alias("k")))
+    versions = distinct_versions(src.lookup("cost_history"))
+    span = versions.groupBy("product_id").agg(
+        F.min("start_date").alias("first_start"),
+        F.when(F.count(F.when(F.col("end_date").isNull(), 1)) == 0, F.max("end_date")).alias("last_end"))
+    missed = per_line.where(F.col("k") == 0).join(span, "product_id")
+    where = (F.when(F.col("order_date") < F.col("first_start"), "before_first")
+             .when(F.col("last_end").isNotNull() & (F.col("order_date") > F.col("last_end")), "after_last")
+             .otherwise("gap"))
+    c = missed.withColumn("where", where)
+    aggs = []
+    for name in ("before_first", "gap", "after_last"):
+        hit = F.col("where") == name
+        aggs += [F.count(F.when(hit, 1)).alias(f"{name}_lines"),
+                 F.coalesce(F.sum(F.when(hit, F.col("line_total"))), F.lit(0).cast("decimal(38,6)")).alias(f"{name}_s")]
+    g = c.groupBy("product_id").agg(*aggs)
+    return g.select("product_id", *[x for name in ("before_first", "gap", "after_last")
+                                    for x in (F.col(f"{name}_lines"),
+                                              round_half_up(f"{name}_s").alias(f"{name}_sales"))])
+
+
+COST_HISTORY_GAPS_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES, q.DISTINCT_COSTS) + f"""
+, k AS (SELECT l.line_id, l.product_id, o.order_date, l.line_total, count(ch.start_date) AS k
+        FROM l JOIN o ON l.order_id = o.order_id JOIN product p ON l.product_id = p.product_id
+        LEFT JOIN ch ON ch.product_id = l.product_id AND o.order_date >= ch.start_date
+                    AND (ch.end_date IS NULL OR o.order_date <= ch.end_date) GROUP BY 1, 2, 3, 4)
+, span AS (SELECT product_id, min(start_date) AS first_start,
+                  CASE WHEN count(*) FILTER (WHERE end_date IS NULL) = 0 THEN max(end_date) END AS last_end
+           FROM ch GROUP BY 1)
+, c AS (SELECT k.*, CASE WHEN order_date < first_start THEN 'before_first'
+                         WHEN last_end IS NOT NULL AND order_date > last_end THEN 'after_last' ELSE 'gap' END AS w
+        FROM k JOIN span USING (product_id) WHERE k = 0)
+SELECT product_id,
+       count(*) FILTER (WHERE w = 'before_first') AS before_first_lines,
+       {q.r2("coalesce(sum(line_total) FILTER (WHERE w = 'before_first'), 0)")} AS before_first_sales,
+       count(*) FILTER (WHERE w = 'gap') AS gap_lines,
+       {q.r2("coalesce(sum(line_total) FILTER (WHERE w = 'gap'), 0)")} AS gap_sales,
+       count(*) FILTER (WHERE w = 'after_last') AS after_last_lines,
+       {q.r2("coalesce(sum(line_total) FILTER (WHERE w = 'after_last'), 0)")} AS after_last_sales
+FROM c GROUP BY 1
+"""
