@@ -208,13 +208,13 @@ def _node(members: np.ndarray) -> int | None:
 
 
 def _describe(n: int):
-    """Per document: id, size of its set, and the set's identity."""
+    """Per document: id, checksum of its text, size of its set, and the set's identity."""
     def run(batches):
         for batch in batches:
             sets = ngram_sets(batch.column(1).to_pylist(), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64())],
-                ["id", "size", "node"])
+                [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64())],
+                ["id", "text_hash", "size", "node"])
     return run
 
 
@@ -347,8 +347,9 @@ def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
                    text_col: str = "text") -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of `similarity` or more.
 
-    Returns one row per input row: (id, n_shingles, component_id), where component_id is the
-    smallest id that can be reached by links, its own included.  Only `id_col` (an integer) and
+    Returns one row per input row: (id, n_shingles, component_id, text_hash), where component_id is
+    the smallest id that can be reached by links, its own included, and text_hash tells apart rows
+    that share an id.  Only `id_col` (an integer) and
     `text_col` are read; other columns may have any names.
 
     Null, empty and blank texts have no n-grams and link with nothing.  Repeated rows and equal
@@ -358,7 +359,8 @@ def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     """
     ratio = Fraction(str(similarity))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    described = materialize(docs.mapInArrow(_describe(n), "id long, size long, node long"))
+    described = materialize(docs.withColumn("text_hash", F.xxhash64("text"))
+                            .mapInArrow(_describe(n), "id long, text_hash long, size long, node long"))
 
     widespread = docs.sparkSession.sparkContext.broadcast(widespread_ngrams(docs, n))
     keys = docs.select("text").mapInArrow(_keys(n, ratio, widespread), "node long, key long")
@@ -388,9 +390,31 @@ def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
              .join(similar, "node", "left").withColumn("component", F.coalesce("component", "node")))
     firsts = nodes.groupBy("component").agg(F.min("id").alias("component_id"))
     by_node = nodes.join(firsts, "component").select("node", "component_id")
-    return (described.select("id", "size", "node").join(by_node, "node", "left")
+    return (described.join(by_node, "node", "left")
             .select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"),
-                    F.coalesce("component_id", F.when(F.col("node").isNull(), F.col("id"))).alias("component_id")))
+                    F.coalesce("component_id", F.when(F.col("node").isNull(), F.col("id"))).alias("component_id"), "text_hash"))
+
+
+def one_of_each_group(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
+                      text_col: str = "text") -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies, with all its columns.
+
+    Texts without words are copies of nothing.  Of rows with the same id and text one stays; rows
+    with the same id and different texts all stay if their id is the smallest of a group.  Rows
+    with a null id stay unless a document with an id is a near copy.
+    """
+    groups = materialize(jaccard_groups(docs, n, similarity, id_col, text_col)
+                         .select(F.col(id_col).alias("_op_id"), F.col("text_hash").alias("_op_hash"), "component_id"))
+    key = F.expr("_op_own <=> _op_id and _op_text_hash = _op_hash")
+    marked = docs.withColumn("_op_own", F.col(id_col).cast("long")).withColumn("_op_text_hash", F.xxhash64(text_col))
+    gone = materialize(groups.where("not (_op_id <=> component_id)").select("_op_id", "_op_hash").distinct())
+    kept = marked.join(broadcast_if_small(gone), key, "left_anti")
+    repeated = materialize(groups.groupBy("_op_id", "_op_hash").count().where("count > 1").drop("count"))
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    repeated = broadcast_if_small(repeated)
+    return (kept.join(repeated, key, "left_anti").union(kept.join(repeated, key, "left_semi")
+            .dropDuplicates(["_op_own", "_op_text_hash"])).select(*docs.columns))
 
 
 def near_copies(spark, sf_dir: str) -> DataFrame:

@@ -143,6 +143,13 @@ def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (5, 2, 1), source_c
             .select("source", F.get(values, F.pmod(place, F.lit(len(cycle)))).alias("weight")))
 
 
+def mixed_documents(docs: DataFrame) -> DataFrame:
+    """The documents of a mix of all sources by cycled weights, each as often as the mix has it."""
+    mixed = mix_sources(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", "text", "source"),
+                        cycled_weights(docs))
+    return mixed.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+
+
 def source_mix(spark, sf_dir: str) -> DataFrame:
     """The documents with the words that a mix of all sources by cycled weights takes of each."""
     docs = table(spark, sf_dir, "documents").select("doc_id", "text", "source")
