@@ -60,7 +60,7 @@ def load_sources(spark: SparkSession, path: str, warehouse: Warehouse | None = N
     """
     wh = warehouse or Warehouse(spark)
     src = Sources(spark, path)
-    written = [(name, wh.write(name, src.table(name))) for name in TABLE_NAMES]
+    written = [(name, wh.write(name, src.check_every_file(name))) for name in TABLE_NAMES]
     return _row_counts(written)
 
 

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 
 
 def scratch_root(spark) -> str:
-    """The session's shared checkpoint folder (spark.checkpoint.dir), else its warehouse folder."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder (spark.checkpoint.dir), else its warehouse folder.
+
+    On a cluster without a checkpoint folder, a warehouse on the local disk is refused: executors
+    would each write to their own.
+    """
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not context.master.startswith("local") and (root.startswith("file:") or "://" not in root):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root.rstrip("/")
 
 

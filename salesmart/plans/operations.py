@@ -9,7 +9,7 @@ from salesmart.functions import mean, pct, round_half_up
 from salesmart.operators import latest_revisions
 from salesmart.operators.orders import distinct_lines
 from salesmart.plans import sqltext as q
-from salesmart.plans.base import order_totals, products, query
+from salesmart.plans.base import current_orders_of, order_totals, products, query, sales_lines
 from salesmart.sources import Sources
 
 
@@ -145,3 +145,72 @@ SALES_BY_SHIP_METHOD_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES) + f"""
 SELECT o.ship_method, count(*) AS orders, {q.r2('sum(o.freight)')} AS freight, {q.r2('coalesce(sum(pl.s), 0)')} AS sales
 FROM o LEFT JOIN pl ON pl.order_id = o.order_id GROUP BY 1
 """
+
+
+@query
+def delivery_time_by_ship_method(src: Sources) -> DataFrame:
+    """Shipped orders, mean days from order to shipment and share shipped late, per method and year."""
+    shipped = current_orders_of(src, ["ship_method", "order_date", "ship_date", "due_date"]).where("ship_date is not null")
+    g = shipped.groupBy("ship_method", F.year("order_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("shipped_orders"), F.sum(F.datediff("ship_date", "order_date")).alias("days"),
+        F.count_if(F.col("ship_date") > F.col("due_date")).alias("late"))
+    return g.select("ship_method", "year", "shipped_orders", mean(F.col("days"), F.col("shipped_orders")).alias("avg_lead_days"),
+                    pct(F.col("late"), F.col("shipped_orders")).alias("late_pct"))
+
+
+DELIVERY_TIME_BY_SHIP_METHOD_SQL = q.with_(q.CURRENT_ORDERS) + """
+SELECT ship_method, CAST(year(order_date) AS INT) AS year, count(*) AS shipped_orders,
+       CAST(round(CAST(sum(date_diff('day', order_date, ship_date)) AS DECIMAL(18,0)) / count(*), 2) AS DECIMAL(38,2)) AS avg_lead_days,
+       CAST(round(100.0 * count(*) FILTER (ship_date > due_date) / count(*), 2) AS DECIMAL(38,2)) AS late_pct
+FROM o WHERE ship_date IS NOT NULL GROUP BY 1, 2
+"""
+
+
+@query
+def promotion_sales_by_offer(src: Sources) -> DataFrame:
+    """Monthly lines, units, sales and discount given per special offer, unknown offers included."""
+    lines = sales_lines(src, ["special_offer_id", "unit_price", "order_qty", "line_total"], ["order_date"])
+    g = lines.groupBy(F.year("order_date").alias("year"), F.month("order_date").alias("month"), "special_offer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("order_qty").cast("long").alias("units"), F.sum("line_total").alias("sales"),
+        F.sum(F.col("unit_price") * F.col("order_qty")).alias("gross"))
+    offers = src.lookup("special_offer").select(F.col("special_offer_id").cast("int").alias("special_offer_id"), "description")
+    return g.join(offers, "special_offer_id", "left").select(
+        "year", "month", "special_offer_id", "description", "lines", "units", round_half_up("sales").alias("sales"),
+        round_half_up(F.col("gross") - F.col("sales")).alias("discount"))
+
+
+PROMOTION_SALES_BY_OFFER_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES) + f"""
+SELECT CAST(year(o.order_date) AS INT) AS year, CAST(month(o.order_date) AS INT) AS month, l.special_offer_id,
+       any_value(s.description) AS description, count(*) AS lines, CAST(sum(l.order_qty) AS BIGINT) AS units,
+       {q.r2('sum(l.line_total)')} AS sales, {q.r2('sum(l.unit_price * l.order_qty - l.line_total)')} AS discount
+FROM l JOIN o ON l.order_id = o.order_id LEFT JOIN special_offer s ON s.special_offer_id = l.special_offer_id GROUP BY 1, 2, 3
+"""
+
+
+@query
+def promotion_discount_audit(src: Sources) -> DataFrame:
+    """Discounted lines that their special offer does not cover, with the first rule that they break."""
+    lines = sales_lines(src, ["special_offer_id", "unit_price", "order_qty", "unit_price_discount", "line_total"],
+                        ["order_date"]).where("unit_price_discount > 0")
+    offers = src.lookup("special_offer").select(
+        F.col("special_offer_id").cast("int").alias("special_offer_id"), "max_discount", "start_date", "end_date",
+        F.lit(True).alias("known"))
+    reason = (F.when(F.col("known").isNull(), "unknown_offer")
+              .when((F.col("order_date") < F.col("start_date")) | (F.col("order_date") > F.col("end_date")), "outside_dates")
+              .when(F.col("unit_price_discount") > F.col("max_discount"), "discount_too_high"))
+    amount = (F.col("unit_price") * F.col("order_qty") - F.col("line_total")).cast("decimal(38,6)")
+    return lines.join(offers, "special_offer_id", "left").withColumn("reason", reason).where("reason is not null").select(
+        "line_id", "order_id", "special_offer_id", "order_date", "unit_price_discount", amount.alias("discount_amount"), "reason")
+
+
+PROMOTION_DISCOUNT_AUDIT_SQL = q.with_(q.CURRENT_ORDERS, q.DISTINCT_LINES) + """
+, checked AS (
+    SELECT l.line_id, l.order_id, l.special_offer_id, o.order_date, l.unit_price_discount,
+           CAST(l.unit_price * l.order_qty - l.line_total AS DECIMAL(38,6)) AS discount_amount,
+           CASE WHEN s.special_offer_id IS NULL THEN 'unknown_offer'
+                WHEN o.order_date < s.start_date OR o.order_date > s.end_date THEN 'outside_dates'
+                WHEN l.unit_price_discount > s.max_discount THEN 'discount_too_high' END AS reason
+    FROM l JOIN o ON l.order_id = o.order_id LEFT JOIN special_offer s ON s.special_offer_id = l.special_offer_id
+    WHERE l.unit_price_discount > 0)
+SELECT * FROM checked WHERE reason IS NOT NULL
+"""

@@ -3,13 +3,14 @@
 `Sources` holds one lazily read DataFrame per source table.  Each table is read
 from `<root>/<name>.parquet` (or given directly as a DataFrame, as in tests),
 checked column by column against its declared schema and never cast: a missing
-column or a column of another type fails the load of that table.  A file is
-checked on its first read in a process; later reads use the declared schema
-directly and skip schema inference.
+column or a column of another type fails the load of that table.  Every new
+`Sources` checks again; `check_every_file` also finds single deviating files.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,11 +46,6 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
 class Sources:
     """The source tables of one snapshot, read on first use."""
 
-    # size checks of fixed-size tables read from files, by file path, for the process
-    _bounded_files: dict[str, bool] = {}
-    # files whose stored schema has been checked in this process; later reads skip inference
-    _checked_files: set[str] = set()
-
     def __init__(self, spark: SparkSession, root: str | None = None,
                  frames: dict[str, DataFrame] | None = None, normalized: bool = False):
         """normalized=True declares that order_header already holds only each order's
@@ -85,13 +81,22 @@ class Sources:
             raw = self._given.get(name)
             if raw is not None:
                 self._loaded[name] = check_schema(name, raw)
-            elif self.path(name) in Sources._checked_files:
-                self._loaded[name] = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
             else:
                 self._loaded[name] = check_schema(name, self.spark.read.parquet(self.path(name)))
-                Sources._checked_files.add(self.path(name))
         return self._loaded[name]
 
+    def check_every_file(self, name: str) -> DataFrame:
+        """The table `name`, once each of its files is known to carry the declared columns.
+
+        Spark takes a folder's schema from one file and reads columns that others lack as NULL.
+        Only footers are read here, several at a time.
+        """
+        table = self.table(name)
+        with ThreadPoolExecutor(16) as pool:
+            for _ in pool.map(lambda file: check_schema(name, self.spark.read.parquet(file)), table.inputFiles()):
+                pass
+        return table
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
@@ -107,11 +112,5 @@ class Sources:
         if name not in FIXED_TABLES:
             return df
         if name not in self._bounded:
-            from_file = name not in self._given and self.root is not None
-            known = Sources._bounded_files.get(self.path(name)) if from_file else None
-            if known is None:
-                known = df.limit(FIXED_TABLE_MAX_ROWS + 1).count() <= FIXED_TABLE_MAX_ROWS
-                if from_file:
-                    Sources._bounded_files[self.path(name)] = known
-            self._bounded[name] = known
+            self._bounded[name] = df.limit(FIXED_TABLE_MAX_ROWS + 1).count() <= FIXED_TABLE_MAX_ROWS
         return F.broadcast(df) if self._bounded[name] else df

@@ -87,11 +87,16 @@ SCHEMAS = {
         ("unit_price", MONEY), ("unit_price_discount", MONEY),
         ("line_total", LINE_TOTAL), ("modified_date", TS),
     ),
+    "special_offer": _schema(
+        ("special_offer_id", LONG), ("description", STR), ("max_discount", MONEY),
+        ("start_date", TS), ("end_date", TS), ("modified_date", TS),
+    ),
 }
 
 # Catalogue and geography tables have a fixed size, independent of sales volume.
 # Joins may broadcast them once their row count has been checked against this bound.
-FIXED_TABLES = ("territory", "state_province", "product", "cost_history", "price_history")
+FIXED_TABLES = ("territory", "state_province", "product", "cost_history", "price_history", "special_offer")
 FIXED_TABLE_MAX_ROWS = 200_000
 
-TABLE_NAMES = tuple(SCHEMAS)
+# The tables that the load job copies; special offers are a catalogue of their own.
+TABLE_NAMES = tuple(name for name in SCHEMAS if name != "special_offer")

@@ -103,7 +103,7 @@ def _run(spark: SparkSession, streams, checkpoint_dir: str, handle, every: str |
 
 def _ingest(state: SalesState, name: str, batch: DataFrame):
     """Append a micro-batch to its log; return the new version, the batch's order ids and the arrival clock."""
-    version = state.progress.last_batch() + 1
+    version = state.progress.begin()
     log = state.orders if name == "order_header" else state.lines
     log.append(batch.select(*SCHEMAS[name].fieldNames()), version)
     arrived = batch.agg(F.max("modified_date")).collect()[0][0]
@@ -121,13 +121,12 @@ def run_current_orders(spark: SparkSession, feed_dir: str, state_dir: str, check
     table = state.output("current_orders", ["order_id"])
 
     def handle(name, batch):
-        version = state.progress.last_batch() + 1
+        version = state.progress.begin()
         changes = batch.select(*SCHEMAS["order_header"].fieldNames())
         touched = changes.select("order_id").distinct()
         known = table.current(only=touched)
         merged = merge_current_orders(known, changes).withColumn(DELETED, F.lit(False))
         table.append(merged, version)
-        state.progress.record(version, "batch", dt.datetime(1970, 1, 1))
 
     return _run(spark, [("order_header", feed(spark, "order_header", feed_dir, files_per_batch))],
                 checkpoint_dir, handle, every)
@@ -263,9 +262,8 @@ def run_daily_sales(spark: SparkSession, order_feed: str, line_feed: str, state_
     if started:
         return started
     if flush:
-        version = state.progress.last_batch() + 1
+        version = state.progress.begin()
         emit(version, state.orders.read().select(F.to_date("order_date").alias("day")).distinct())
-        state.progress.record(version, "flush", dt.datetime(1970, 1, 1))
 
 
 def daily_sales_table(spark: SparkSession, state_dir: str) -> DataFrame:
@@ -285,7 +283,7 @@ def refresh_monthly_sales(spark: SparkSession, order_header: DataFrame, order_li
     """
     state = SalesState(spark, state_dir)
     table = state.output("monthly_sales", ["year", "month"])
-    version = state.progress.last_batch() + 1
+    version = state.progress.begin()
     marks = {name: state.progress.last(f"hwm_{name}") for name in ("order_header", "order_line")}
     fresh = {}
     for name, df in (("order_header", order_header), ("order_line", order_line)):

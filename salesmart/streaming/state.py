@@ -1,11 +1,12 @@
 """Durable state for the streaming and incremental jobs.
 
 Files are only ever appended.  A `ChangeLog` keeps every row a job has taken in,
-tagged with the batch that brought it; replaying a batch after a failure adds
+tagged with the attempt that brought it; replaying a batch after a failure adds
 identical rows, which every reader collapses (lines by line_id, orders by
 order_id at the highest revision).  A `VersionedTable` keeps, for each key, rows
-written by successive batches; the current table is each key's row from the
-latest batch, and a key whose latest row is marked deleted is absent.
+written by successive attempts; the current table is each key's row from the
+latest attempt, and a key whose latest row is marked deleted is absent.  Every
+attempt has a version of its own, reserved before it writes anything.
 """
 
 from __future__ import annotations
@@ -44,7 +45,9 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet rows at `path`, or None when nothing has been written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 
@@ -117,9 +120,14 @@ class Progress:
                 .orderBy(F.desc(BATCH)).limit(1).collect())
         return rows[0]["value"] if rows else None
 
-    def last_batch(self) -> int:
+    def begin(self) -> int:
+        """Reserve the version of a new attempt, above that of every earlier one, failed or not.
+
+        Called before an attempt writes anything, so a rerun after a failure never ties with rows
+        that the failed attempt left behind.
+        """
         stored = _read(self.spark, self.path)
-        if stored is None:
-            return -1
-        row = stored.agg(F.max(BATCH)).collect()[0][0]
-        return -1 if row is None else int(row)
+        last = None if stored is None else stored.agg(F.max(BATCH)).collect()[0][0]
+        version = 0 if last is None else int(last) + 1
+        self.record(version, "begun", None)
+        return version

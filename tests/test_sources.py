@@ -24,6 +24,23 @@ def test_missing_or_mistyped_column_fails(spark, sf001):
         Sources(spark, frames={"territory": raw.withColumn("territory_id", F.col("territory_id").cast("int"))}).table("territory")
 
 
+def test_a_column_lost_between_two_loads_fails_the_second(spark, sf001, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/territory.parquet")
+    raw.write.parquet(f"{tmp_path}/a/territory.parquet")
+    Sources(spark, f"{tmp_path}/a").table("territory")
+    raw.drop("name").write.mode("overwrite").parquet(f"{tmp_path}/a/territory.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column name"):
+        Sources(spark, f"{tmp_path}/a").table("territory")
+
+
+def test_one_deviating_file_fails_the_check_of_every_file(spark, sf001, tmp_path):
+    raw = spark.read.parquet(f"{sf001}/territory.parquet").coalesce(1)
+    for rows in (raw, raw, raw.drop("name")):
+        rows.write.mode("append").parquet(f"{tmp_path}/territory.parquet")
+    with pytest.raises(SchemaMismatch, match="missing column name"):
+        Sources(spark, str(tmp_path)).check_every_file("territory")
+
+
 def test_load_sources_counts_every_stored_row(spark, sf001, tmp_path):
     out = {r.table_name: r.row_count for r in
            jobs.load_sources(spark, sf001, Warehouse(spark, str(tmp_path))).collect()}

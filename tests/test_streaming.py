@@ -5,12 +5,14 @@ from __future__ import annotations
 from functools import reduce
 
 import fixtures as fx
+import pytest
 from pyspark.sql import DataFrame
 
 from compare import assert_same
-from salesmart.plans import analyses, model, quality
+from salesmart.plans import analyses, model, quality, trends
 from salesmart.sources import Sources
 from salesmart.streaming import sales
+from salesmart.streaming.state import Progress
 
 
 def _publish(spark, folder, table, rows, name):
@@ -151,3 +153,75 @@ def test_incremental_monthly_sales_under_a_non_utc_session_zone(spark, tmp_path)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert_same(got, [tuple(r) for r in trends.monthly_sales(whole).collect()])
+
+
+class _Stopped(Exception):
+    """Stands for a crash of the job."""
+
+
+def _stop_before(monkeypatch, mark):
+    """Let the next run fail once it has written its rows, just before it stores `mark`."""
+    record = Progress.record
+
+    def failing(self, batch, name, value):
+        if name.startswith(mark):
+            raise _Stopped(name)
+        record(self, batch, name, value)
+
+    monkeypatch.setattr(Progress, "record", failing)
+
+
+def test_monthly_refresh_is_right_after_a_run_that_failed_before_its_mark(spark, tmp_path, monkeypatch):
+    static, batches, state = _static(spark), _feed_batches(), str(tmp_path / "state")
+
+    def refresh(upto):
+        src = _whole(spark, static, batches[:upto])
+        return sales.refresh_monthly_sales(spark, src.order_header, src.order_line, state)
+
+    refresh(1)
+    _stop_before(monkeypatch, "hwm_")
+    with pytest.raises(_Stopped):
+        refresh(2)
+    monkeypatch.undo()
+    assert_same(refresh(4), [tuple(r) for r in trends.monthly_sales(_whole(spark, static, batches)).collect()])
+
+
+@pytest.mark.parametrize("job", ["fact", "channels", "days"])
+def test_streams_are_right_after_a_batch_that_failed_before_its_mark(spark, tmp_path, monkeypatch, job):
+    static, batches = _static(spark), _feed_batches()
+    feed, state, marks = str(tmp_path / "feed"), str(tmp_path / "state"), str(tmp_path / "marks")
+
+    def publish(i):
+        for table, rows in batches[i].items():
+            if rows:
+                _publish(spark, feed, table, rows, f"b{i}")
+
+    def run():
+        folders = f"{feed}/order_header", f"{feed}/order_line"
+        if job == "fact":
+            sales.run_fact_sales(spark, *folders, static, state, marks)
+        elif job == "channels":
+            sales.run_channel_totals(spark, *folders, state, marks)
+        else:
+            sales.run_daily_sales(spark, *folders, state, marks, allowance_hours=24 * 365, flush=True)
+
+    publish(0)
+    run()
+    publish(1)
+    _stop_before(monkeypatch, "arrival_clock")
+    with pytest.raises(Exception, match="arrival_clock"):
+        run()
+    monkeypatch.undo()
+    publish(2)
+    publish(3)
+    run()
+    whole = _whole(spark, static, batches)
+    if job == "fact":
+        assert_same(sales.fact_sales_table(spark, state), [tuple(r) for r in model.fact_sales(whole).collect()])
+    elif job == "channels":
+        assert_same(sales.channel_totals_table(spark, state), [tuple(r) for r in analyses.sales_by_channel(whole).collect()])
+    else:
+        days = sales.daily_sales_table(spark, state).collect()
+        months = trends.monthly_sales(whole).collect()
+        assert sum(d.orders for d in days) == sum(m.orders for m in months)
+        assert sum(d.sales for d in days) == sum(m.sales for m in months)
