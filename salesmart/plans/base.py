@@ -76,8 +76,8 @@ def products(src: Sources, cols: Sequence[str], categorised: bool = False) -> Da
 def order_totals(src: Sources, order_cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Per current order: its distinct lines' count, units and sales, with order columns.
 
-    The per-order aggregate and the join to the orders share one hash
-    partitioning on order_id.  With how='right' orders without lines are kept
+    Lines are de-duplicated first; the per-order aggregate and the join to the
+    orders then share a hash partitioning on order_id.  With how='right' orders without lines are kept
     (lines 0, units 0, sales 0).
     """
     lines = lines_of(src, ["order_id", "order_qty", "line_total"], cluster_by_order=True)
