@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import table
 
 #: Slices whose ids a task remembers.
-CACHED_SLICES = 800_000
+CACHED_SLICES = 200_000
 #: Characters that are split together.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 500_000
 
 WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0                　"
 #: Classes of characters.  ENDS finishes a contraction ('s 't 'm 'd), BEGINS is the first letter of
@@ -155,14 +155,17 @@ class BytePairs(dict):
         if data in ranks:
             return [ranks[data]]
         n = len(data)
-        if n <= 32:  # for a few bytes, looking at all pairs again is faster than a heap
+        if n <= 32:  # for a few bytes, a search through all pairs is faster than a heap
             parts, none = [data[i:i + 1] for i in range(n)], len(self.lengths)
-            while len(parts) > 1:
-                found = [ranks.get(a + b, none) for a, b in zip(parts, parts[1:], strict=False)]
-                if (least := min(found)) == none:
-                    break
+            found = [ranks.get(data[i:i + 2], none) for i in range(n - 1)]
+            while found and (least := min(found)) < none:
                 i = found.index(least)
-                parts[i:i + 2] = [parts[i] + parts[i + 1]]
+                parts[i] += parts.pop(i + 1)
+                del found[i]
+                if i < len(found):
+                    found[i] = ranks.get(parts[i] + parts[i + 1], none)
+                if i:
+                    found[i - 1] = ranks.get(parts[i - 1] + parts[i], none)
             return [ranks[part] for part in parts]
         end = list(range(1, n + 1))  # of the part that begins here; 0 once it is merged away
         before = list(range(-1, n - 1))
