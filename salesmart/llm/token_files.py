@@ -33,14 +33,22 @@ ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "or
 _MARKS = "".join(c for c in string.punctuation if c != "'")
 #: Characters that str.split takes for white space, but tokenizers do not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
+#: Words of Latin letters, which normalisation leaves as they are but for their case.  The dotted
+#: capital I is not among them: its lower case has a combining mark.
+_LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+#: Byte-level vocabularies write each byte as a visible character: Latin-1 where it has one, else
+#: the next free one from U+0100 on.
+_HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_VISIBLE = {byte: 0x100 + i for i, byte in enumerate(_HIDDEN)}
 
 
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space and works word by word.
 
     Each distinct word goes through the tokenizers library once while it is remembered.  ASCII
-    marks at a word's end are tokens of their own in such a vocabulary, so a word and its marks
-    are encoded apart, and an ASCII word is looked up in lower case.
+    marks at a word's end are tokens of their own in such a vocabulary, so a Latin word and its
+    marks are encoded apart.  The word goes to the vocabulary's merges in lower case at once; all
+    other text passes the library's normaliser and splitter first.
     """
 
     def __init__(self, path: str):
@@ -48,6 +56,7 @@ class WordTokenizer:
 
         self.library = Tokenizer.from_file(path)
         self.library.encode_special_tokens = True
+        self.merges = self.library.model
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.mark = "|"
@@ -60,8 +69,13 @@ class WordTokenizer:
         split = {}
         for word in words:
             stem = word.rstrip(_MARKS)
-            split[word] = (stem.lower(), word[len(stem):]) if stem.isascii() and stem.isalpha() else (word, "")
+            split[word] = (stem.lower(), word[len(stem):]) if _LATIN.fullmatch(stem) else (word, "")
         new = {p for pair in split.values() for p in pair}.difference(self.parts)
+        latin = {p for p in new if _LATIN.fullmatch(p)}
+        for part in latin:
+            tokens = self.merges.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(_VISIBLE))
+            self.parts[part] = array("i", [t.id for t in tokens]).tobytes()
+        new -= latin
         plain = [p for p in new if self.mark not in p]
         for first in range(0, len(plain), 1000):  # one call for many words, with a mark between them
             some = plain[first:first + 1000]

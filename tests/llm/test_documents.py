@@ -73,6 +73,14 @@ def test_token_files_hold_the_public_tokenizer_s_ids_in_order(docs, tmp_path):
     assert len(stored) == docs.count() and all(list(r.ids) == want[r.doc_id] for r in stored)
 
 
+def test_words_encoded_apart_get_the_public_tokenizer_s_ids():
+    words = token_files.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # made up for the test: every Latin letter beyond ASCII, with marks, a contraction and an accent to join
+    texts = [f"{chr(c)}A{chr(c)}{end} Été" for c in range(0xA0, 0x250) for end in ("", "!?", "'s", "\u0301", "|")]
+    want = [e.ids for e in words.library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in words.encode(texts)] == want
+
+
 def test_archives_give_back_every_payload(spark, tmp_path):
     big = "é" * 80
     pages = [(1, "http://a.example/", big), (2, None, big), (3, "http://b.example/x\n", None), (4, "", "small"), (5, "u", "small"),
