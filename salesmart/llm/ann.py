@@ -3,7 +3,9 @@
 Each half of a vector is quantised by a codebook of its own, so K centroids per half make K * K
 cells.  A query visits the cells in the order of the summed distances of its halves, taken from a
 heap, until they hold enough different vectors, and all entries it meets are ranked by their exact
-inner product.
+inner product.  K grows with the table.  How many vectors are enough is measured: the true neighbours
+of some queries are found by comparing them with every vector, and the search widens until it would
+reach nine tenths of them.
 
 Largest inner product becomes smallest distance by one more component, sqrt(M^2 - |x|^2) with M the
 largest norm, which is 0 for queries.
@@ -22,9 +24,11 @@ from salesmart.llm.common import table
 from salesmart.llm.vectors import common_length, is_usable, matrix, sample_matrix
 from salesmart.operators.materialize import materialize
 
-#: Vectors that the codebooks are fitted on, centroids per half, and rounds of fitting.
+#: Vectors that the codebooks are fitted on, least centroids per half, and rounds of fitting.
 SAMPLE_ROWS, CENTROIDS, ROUNDS = 16_384, 32, 12
-#: A query visits cells until they hold so many different vectors ...
+#: Least share of the true neighbours to find, queries it is measured on, and the step of widening.
+RECALL, RECALL_QUERIES, WIDER = 0.9, 256, 1.1
+#: A query visits cells until they hold so many different vectors, or more if the recall asks for it ...
 VISITED = 12_000
 #: ... and a task holds at most about so many entries at a time.
 BLOCK_ROWS = 8_192
@@ -68,6 +72,21 @@ def visit_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, enough
     return found
 
 
+def enough_for_recall(before: list[np.ndarray], least: int, most: int) -> int:
+    """How many vectors a query must visit for a recall of RECALL, from `least` up to `most`.
+
+    before: for each measured query, how many vectors it visits before the cell of each true
+    neighbour.  The mean recall must exceed the goal by two standard errors.
+    """
+    enough = least
+    while before and enough < most:
+        found = np.array([(b < enough).mean() for b in before])
+        if found.mean() - 2 * found.std() / np.sqrt(len(found)) >= RECALL:
+            break
+        enough = int(enough * WIDER) + 1
+    return enough
+
+
 def _batch(names: list[str], types: list, columns: list) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
 
@@ -78,7 +97,7 @@ _ENTRY = (["cell", "block", "kind", "id", "wanted", "vector"],
 
 
 def best_products(queries: np.ndarray, ids: np.ndarray, entries: np.ndarray, entry_ids: np.ndarray, top: int) -> tuple:
-    """(query id, entry id, product) of each query's `top` entries, and of those that tie with the last.
+    """(query's row, entry's row, product) of each query's `top` entries, and of those that tie with the last.
 
     A first product of matrices finds the candidates; the reported one sums each pair in the same
     order, so that equal vectors get equal products.
@@ -91,7 +110,7 @@ def best_products(queries: np.ndarray, ids: np.ndarray, entries: np.ndarray, ent
         least = np.full(len(queries), -np.finfo(float).max)
     slack = 1e-9 * np.abs(queries).max(1) * np.abs(entries).max() * entries.shape[1]
     row, column = np.nonzero((products >= (least - slack)[:, None]) & (products > -np.inf))
-    return ids[row], entry_ids[column], (queries[row] * entries[column]).sum(1)
+    return row, column, (queries[row] * entries[column]).sum(1)
 
 
 def _search(top: int, width: int):
@@ -119,8 +138,10 @@ def _search(top: int, width: int):
                     wanted = np.unique(own.slice(first, 256).flatten().to_numpy())
                     near = np.isin(entries[2], wanted)
                     if near.any():
-                        yield _batch(["query_id", "vec_id", "score"], [pa.int64(), pa.int64(), pa.float64()], best_products(
-                            vectors[first:first + 256], ids[first:first + 256], entries[0][near], entries[1][near], top))
+                        asking, near_ids = ids[first:first + 256], entries[1][near]
+                        row, column, score = best_products(vectors[first:first + 256], asking, entries[0][near], near_ids, top)
+                        yield _batch(["query_id", "vec_id", "score"], [pa.int64(), pa.int64(), pa.float64()],
+                                     [asking[row], near_ids[column], score])
     return run
 
 
@@ -137,12 +158,37 @@ def _few_copies(vectors: np.ndarray, ids: np.ndarray, second: np.ndarray, top: i
     return vectors[few], ids[few], second[few]
 
 
+def _best(found: DataFrame, top: int) -> DataFrame:
+    """The `top` rows of each query with the largest scores, ranked; ties by the smaller id."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+
+
+def true_neighbours(placed: DataFrame, queries: np.ndarray, ids: np.ndarray, top: int) -> DataFrame:
+    """(query_id, vec_id, score, i, j, rank) by comparing a few queries with every placed vector."""
+    def compare(batches):
+        for batch in batches:
+            entries = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.float64).reshape(-1, queries.shape[1])
+            if not len(entries):
+                continue
+            cells = np.column_stack([batch.column(1).to_numpy(), batch.column(2).to_numpy()])
+            entries, entry_ids, cells = _few_copies(entries, batch.column(0).to_numpy(), cells, top)
+            row, column, score = best_products(queries, ids, entries, entry_ids, top)
+            yield _batch(["query_id", "vec_id", "score", "i", "j"], [pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()],
+                         [ids[row], entry_ids[column], score, *cells[column].T])
+
+    return _best(placed.select("id", "i", "j", "vector").mapInArrow(
+        compare, "query_id long, vec_id long, score double, i int, j int"), top)
+
+
 def nearest_products(vectors: DataFrame, is_query, top: int = 20, visited: int = VISITED, id_col: str = "vec_id",
                      vector_col: str = "embedding") -> DataFrame:
     """For each query row, the `top` other rows found with the largest inner product.
 
-    is_query: a condition on the rows of `vectors`.  Returns (query_id, rank, vec_id, score), ties
-    by the smaller id.  The index holds every row; only its codebooks are fitted on a sample.
+    is_query: a condition on the rows of `vectors`.  visited: the different vectors that a query
+    looks at, if they suffice for the recall; else it looks at more.  Returns (query_id, rank,
+    vec_id, score), ties by the smaller id.  The index holds every row; only its codebooks are
+    fitted, and the recall is measured, on samples.
 
     Null and zero vectors, vectors with null or non-finite components, vectors of another length
     than most, and rows with a null id take no part.  A row is never its own neighbour, nor is one
@@ -153,7 +199,8 @@ def nearest_products(vectors: DataFrame, is_query, top: int = 20, visited: int =
     width = common_length(usable, "vector")
     usable = usable.where(F.size("vector") == width)
     length = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double"))
-    longest = usable.agg(F.max(length)).first()[0] or 1.0
+    longest, count = usable.agg(F.max(length), F.count("*")).first()
+    longest, centroids = longest or 1.0, max(CENTROIDS, round(2 * count ** 0.25))
     half = width // 2
 
     def halves(x: np.ndarray, query: bool = False) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +213,7 @@ def nearest_products(vectors: DataFrame, is_query, top: int = 20, visited: int =
     sample = sample_matrix(usable, "vector", "id", SAMPLE_ROWS)
     if not len(sample):
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    books = [fit_codebook(x, CENTROIDS) for x in halves(sample)]
+    books = [fit_codebook(x, centroids) for x in halves(sample)]
 
     def place(batches):
         for batch in batches:
@@ -175,6 +222,23 @@ def nearest_products(vectors: DataFrame, is_query, top: int = 20, visited: int =
             yield _batch(["id", "i", "j", "asks", "vector"], [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.binary()],
                          [batch.column(0), i, j, batch.column(2), [v.tobytes() for v in x]])
 
+    def visited_before() -> list[np.ndarray]:
+        """For some queries, how many vectors they visit before the cell of each true neighbour."""
+        some = placed.where("asks").select("id", "vector").orderBy(F.xxhash64("id", F.lit(1))).limit(RECALL_QUERIES).toPandas()
+        some = some.drop_duplicates("id")
+        if some.empty:
+            return []
+        x = np.frombuffer(b"".join(some["vector"]), np.float64).reshape(-1, width)
+        near = true_neighbours(placed, x, some["id"].to_numpy(), top).select("query_id", "i", "j").toPandas()
+        cells, before = dict(list(near.groupby("query_id"))), []
+        for query, first, second in zip(some["id"], *(distances(p, book) for p, book in zip(halves(x, query=True), books, strict=True)), strict=True):
+            if query in cells:
+                order = np.argsort((first[:, None] + second).ravel(), kind="stable")
+                held = np.empty(sizes.size, np.int64)
+                held[order] = np.cumsum(sizes.ravel()[order]) - sizes.ravel()[order]
+                before.append(held.reshape(sizes.shape)[cells[query]["i"], cells[query]["j"]])
+        return before
+
     placed = materialize(usable.mapInArrow(place, "id long, i int, j int, asks boolean, vector binary"))
     sizes, rows = np.zeros((len(books[0]), len(books[1])), np.int64), np.zeros(len(books[0]), np.int64)
     for r in (placed.groupBy("i", "j", F.xxhash64("vector").alias("v")).agg(F.count("*").alias("n"))
@@ -182,6 +246,8 @@ def nearest_products(vectors: DataFrame, is_query, top: int = 20, visited: int =
         sizes[r.i, r.j] = r.different
         rows[r.i] += r.n
     blocks = -(-rows // BLOCK_ROWS)
+    if visited < sizes.sum():
+        visited = enough_for_recall(visited_before(), visited, int(sizes.sum()))
 
     def ask(batches):
         for batch in batches:
@@ -201,9 +267,7 @@ def nearest_products(vectors: DataFrame, is_query, top: int = 20, visited: int =
     queries = placed.where("asks").select("id", "vector").mapInArrow(ask, ENTRY)
     found = (entries.union(queries).repartition("cell", "block").sortWithinPartitions("cell", "block", "kind")
              .mapInArrow(_search(top, width), "query_id long, vec_id long, score double"))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top).select(
-        "query_id", "rank", "vec_id", "score")
+    return _best(found, top).select("query_id", "rank", "vec_id", "score")
 
 
 def similar_vectors(spark, sf_dir: str) -> DataFrame:

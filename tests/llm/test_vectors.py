@@ -42,6 +42,17 @@ def test_search_finds_the_largest_products(vectors):
     assert ann.nearest_products(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_search_widens_until_it_finds_nine_tenths(spark):
+    random = np.random.default_rng(2)
+    made = random.normal(size=(20_000, 24)).astype(np.float32)
+    df = spark.createDataFrame(list(enumerate(made.tolist())), "vec_id long, embedding array<float>")
+    got = ann.nearest_products(df, F.col("vec_id") % 1000 == 0, top=10, visited=200).collect()
+    products = made[::1000].astype(float) @ made.T.astype(float)
+    products[np.arange(20), np.arange(0, 20_000, 1000)] = -np.inf
+    true = {(1000 * q, int(v)) for q, row in enumerate(products) for v in np.argsort(-row)[:10]}
+    assert len(true & {(r.query_id, r.vec_id) for r in got}) >= 0.9 * len(true)
+
+
 def test_near_copies_match_brute_force(vectors):
     df, matrix, ids = vectors
     matrix, ids = matrix[:600], ids[:600]
