@@ -37,6 +37,11 @@ def url_path(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)).otherwise("")
 
 
+def url_document(url: Column) -> Column:
+    """The id of the document that a page shows: the number that its path ends with, as in /en/12.html, or null."""
+    return F.regexp_extract(url_path(url), r"/(\d+)(?:\.\w+)?/?$", 1).try_cast("long")
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> tuple[Column, Column]:
     """(rule, verdict) of the longest rule that fits the host, or a parent domain, and the path's start."""
     rule = verdict = None
@@ -80,20 +85,26 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
-                least_good: float = LEAST_GOOD, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
+                least_good: float = LEAST_GOOD, id_col: str = "page_id", url_col: str = "url",
+                label_id: Column | None = None) -> DataFrame:
     """Judge every page by its URL: (id, host, path, rule, verdict, reputation).
 
-    labels: (id, good), at most one row per page.  A rule's verdict comes first; pages that no rule
-    fits are blocked if the upper bound of their host's reputation is below `least_good`.
+    labels: (id, good), at most one row per id.  label_id: the id that a page's label has, if it
+    isn't the page's own; pages where it is null have no label.  A rule's verdict comes first; pages
+    that no rule fits are blocked if the upper bound of their host's reputation is below `least_good`.
 
     A null URL, or one without "://", has an empty host and path; such pages share the reputation
     of the empty host.  Repeated rows are judged alike.  Ids may be null.  Only the two named
-    columns are read.
+    columns, and those of `label_id`, are read.
     """
     url = F.col(url_col)
-    parsed = pages.select(F.col(id_col).alias("id"), url_host(url).alias("host"), url_path(url).alias("path"))
-    parsed = parsed.select("id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
-    outcomes = parsed.join(labels.toDF("id", "good").where("id is not null"), "id", "left").select("host", "good")
+    parsed = pages.select(F.col(id_col).alias("id"), (F.col(id_col) if label_id is None else label_id).alias("label_id"),
+                          url_host(url).alias("host"), url_path(url).alias("path"))
+    parsed = parsed.select("id", "label_id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+    known = labels.toDF("label_id", "good").where("label_id is not null")
+    # pages without an id for their label would all meet in one task of the join
+    outcomes = parsed.where("label_id is not null").join(known, "label_id", "left").select("host", "good").union(
+        parsed.where("label_id is null").select("host", F.lit(None).alias("good")))
     judged = look_up(parsed, materialize(host_reputation(outcomes).select("host", "mean", "upper")), "host")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("upper") < least_good, "block").otherwise("allow")
@@ -102,7 +113,10 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str,
 
 
 def page_verdicts(spark, sf_dir: str) -> DataFrame:
-    """Which crawled pages may be used, by rule or by the labels (good and not toxic) of their host's pages."""
+    """Which crawled pages may be used, by rule or by the labels of the documents that their host's pages show.
+
+    A document is good if its quality is and it isn't toxic.
+    """
     labels = table(spark, sf_dir, "labels").groupBy("doc_id").agg(
         F.min(F.when(F.col("toxic") == 1, 0).otherwise(F.col("quality"))).alias("good"))
-    return filter_urls(table(spark, sf_dir, "pages"), labels)
+    return filter_urls(table(spark, sf_dir, "pages"), labels, label_id=url_document(F.col("url")))

@@ -112,6 +112,19 @@ def test_url_rules_and_reputation(spark):
     assert got[1002].verdict == "allow" and got[1003].verdict == "block"
 
 
+def test_a_host_is_judged_by_the_documents_its_pages_show(spark, tmp_path):
+    # page i shows document 1000 + i; the labels of documents 0 to 199 say the opposite and belong to no page
+    ends = ["", ".html", "/", "?page=2", "#top"]
+    pages = [(i, f"http://{'good' if i % 2 else 'bad'}.site{i % 2}.info/en/{1000 + i}{ends[i % 5]}") for i in range(200)]
+    pages += [(200, "http://bad.site0.info/about"), (201, "http://bad.site0.info/en/99999999999999999999"), (202, None)]
+    labels = [(1000 + i, i % 2, 0) for i in range(200)] + [(i, 1 - i % 2, 0) for i in range(200)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = {r.page_id: r.verdict for r in urls.page_verdicts(spark, str(tmp_path)).collect()}
+    assert len(got) == len(pages) and all(got[i] == ("allow" if i % 2 else "block") for i in range(200))
+    assert got[200] == got[201] == "block"
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 50 + 1), ["a", "b", "c", None][i % 4]) for i in range(8000)] + [(9000, None, "a"), (9001, "", "b"), (1, "w w", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
