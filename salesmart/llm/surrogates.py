@@ -25,7 +25,12 @@ from salesmart.operators.materialize import materialize
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа", "m": "Mr|Herr|Monsieur|Señor|Sr|Господин|господин", "n": "Dr|Prof"}
 _TITLE = "|".join(TITLES.values())
 _NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
-SECRET = r"(?i:token|secret|passwd|password|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"'][^\"'\s]{8,200}[\"']"
+#: What a secret's value follows: a keyword, with or without more words joined to it, and = or :.
+SECRET_NAME = r"(?i:token|secret|passwd|password|api[_-]?key)(?:[_-][A-Za-z0-9_-]{0,100}+)?[\"']?\s{0,3}[=:]\s{0,3}"
+_BARE = r"[^\s\"'&<>]"
+#: A value without quotes follows = at once, has a digit or is long; others are words of a sentence or names in code.
+SECRET = (rf"{SECRET_NAME}(?:[\"'][^\"'\s]{{8,}}+[\"']"
+          rf"|(?:(?<==)|(?={_BARE}{{0,40}}\d|{_BARE}{{41}})){_BARE}{{7,}}[^\s\"'&<>.,;:!?)\]}}])")
 PERSON = rf"(?:{_TITLE})\.? {_NAME}(?: {_NAME}){{0,2}}"
 EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
@@ -33,9 +38,10 @@ ADDRESS = rf"(?:{_BYTE}\.){{3}}{_BYTE}(?!\.?\w)"
 CARD = r"\d(?:[ -]?\d){12,18}(?![ -]?\d|\w)"
 PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\w-])"
 SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\w-])"
-#: An entity begins at the start of a word.  A look at its first character spares most words the rest.
-ENTITY = (rf"(?<![\p{{L}}\p{{N}}_])(?:(?=[tspaTSPA]){SECRET}|(?=[MFSHDPГг]){PERSON}|{EMAIL}"
-          rf"|(?=[\d+(])(?<![.+-])(?:{ADDRESS}|{SOCIAL}|{PHONE}|{CARD}))")
+#: An entity begins at the start of a word, a secret also after _ as in access_token.  A look at its
+#: first character spares most words the rest.
+ENTITY = (rf"(?<![\p{{L}}\p{{N}}])(?:(?=[tspaTSPA]){SECRET}|(?<!_)(?:(?=[MFSHDPГг]){PERSON}|{EMAIL}"
+          rf"|(?=[\d+(])(?<![.+-])(?:{ADDRESS}|{SOCIAL}|{PHONE}|{CARD})))")
 #: Syllables of made-up names, and how given names end, by script and gender.
 SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ka ke ko la le lo ma me mo na ne no pa pe ra re ro sa se so ta te to va ve vo".split(),
              "cyrillic": "ба бе бо да де до за зе ка ко ла ле ло ма ме мо на не но па пе ра ре ро са се со та те то ва ве во".split()}
@@ -60,6 +66,10 @@ def _is_number(found: Column) -> Column:
     return found.rlike(r"^[+(\d]") & ~F.contains(found, F.lit("@"))
 
 
+def _is_secret(found: Column) -> Column:
+    return found.rlike(f"^{SECRET_NAME}")
+
+
 def parts(found: Column) -> Column:
     """The entities of a found text, as "kind:value" in a spelling that all their formats share.
 
@@ -71,8 +81,8 @@ def parts(found: Column) -> Column:
     names = F.transform(words, lambda w, i: F.concat(F.when(i == F.size(words) - 1, "surname").otherwise(gender), F.lit(":"), F.lower(w)))
     numbers = _digits(found)
     plain = F.length(numbers) >= 13
-    return (F.when(F.contains(found, F.lit("@")) & ~found.rlike(f"^{SECRET}$"), F.array(F.concat(F.lit("email:"), F.lower(found))))
-            .when(found.rlike(f"^{SECRET}$"), F.array(F.concat(F.lit("secret:"), F.regexp_extract(found, "[\"'](.*)[\"']$", 1))))
+    return (F.when(F.contains(found, F.lit("@")) & ~_is_secret(found), F.array(F.concat(F.lit("email:"), F.lower(found))))
+            .when(_is_secret(found), F.array(F.concat(F.lit("secret:"), F.regexp_replace(found, f"^{SECRET_NAME}[\"']?|[\"']$", ""))))
             .when(~_is_number(found), names)
             .when(found.rlike(f"^{ADDRESS}$"), F.array(F.concat(F.lit("address:"), found)))
             .when(found.startswith("+"), F.array(F.concat(F.lit("phone:"), numbers)))
@@ -129,7 +139,7 @@ def in_format(found: Column, drawn: Column) -> Column:
     upper = (found == F.upper(found)) & (found != F.lower(found))
     words = F.concat_ws(" ", F.substring_index(found, " ", 1), F.array_join(F.transform(drawn, lambda w: F.initcap(w)), " "))
     return (F.when(F.size(drawn) == 0, found)
-            .when(found.rlike(f"^{SECRET}$"), F.concat(F.regexp_extract(found, "^([^\"']*[\"'])", 1), first, F.substring(found, -1, 1)))
+            .when(_is_secret(found), F.concat(F.regexp_extract(found, f"^{SECRET_NAME}[\"']?", 0), first, F.regexp_extract(found, "[\"']?$", 0)))
             .when(F.contains(found, F.lit("@")), F.when(upper, F.upper(first)).otherwise(first))
             .when(~_is_number(found), F.when(upper, F.upper(words)).otherwise(words))
             .when(found.rlike(f"^{ADDRESS}$"), first).otherwise(digits))

@@ -171,6 +171,22 @@ def test_surrogates_keep_kind_format_and_coreference(spark):
     assert got[4:] == texts[4:]
 
 
+def test_secrets_are_found_in_all_common_spellings(spark):
+    # all secrets here are made up for the test
+    value, long = "Zk3v9QpL0x", "eyJh.Q0_-" * 300
+    forms = ['access_token="{}"', "client_secret = '{}'", '{{"secret_key": "{}", "n": 1}}', '{{"token":"{}"}}', "password={}", "API_KEY: {}.",
+             "https://a.example/?access_token={}&page=2", "x-api-key: {}", "my_db_password_2={}\nnext"]
+    texts = [f.format(v) for f in forms for v in (value, long + "7")] + ["password=correcthorse"]
+    plain = ["The secret: patience and practice", "token = request.token", "max_tokens: 1000000000", 'token = ""']
+    docs = spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    new = re.fullmatch('access_token="(.*)"', got[0])[1], re.fullmatch('access_token="(.*)"', got[1])[1]
+    assert new[0] != value and len(new[0]) == len(value) and long[:20] not in new[1]
+    assert got[:-5] == [f.format(v) for f in forms for v in new]
+    assert re.fullmatch("password=[a-z]{12}", got[-5]) and got[-5] != texts[-1]
+    assert got[-4:] == plain
+
+
 def test_surrogates_stay_distinct_where_few_are_possible(spark):
     # ten-digit numbers in a format with few free digits, made up for the test
     numbers = [f"{i:03d}-{i % 100:02d}-{i:04d}" for i in range(1, 900)]
