@@ -2,7 +2,7 @@
 
 E-mail addresses, phone and other personal numbers, bank cards, IP addresses, secrets and names
 after a title are found by one pattern.  Every entity gets a replacement of its own kind: digits
-for digits in the same format, a card number that passes its check, a name of the same gender and
+for digits in the same format (or a longer one once that is used up), a card number that passes its check, a name of the same gender and
 script.  Replacements follow from a secret key, so an entity is replaced alike in all documents and
 reruns, and can't be found again without the key.
 
@@ -36,7 +36,9 @@ EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 ADDRESS = rf"(?:{_BYTE}\.){{3}}{_BYTE}(?!\.?\w)"
 CARD = r"\d(?:[ -]?\d){12,18}(?![ -]?\d|\w)"
-PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\w-])"
+#: After + a phone number has eight digits at least (written out, as a look back must have a greatest length).
+_EIGHT = r"(?<=\d" + 7 * r"[ .()-]{0,3}\d" + ")"
+PHONE = r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\w)" + _EIGHT + r"|(?:\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}(?![\w-])"
 SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\w-])"
 #: An entity begins at the start of a word, a secret also after _ as in access_token.  A look at its
 #: first character spares most words the rest.
@@ -47,8 +49,9 @@ SYLLABLES = {"latin": "ba be bo da de do fa fe ga go ka ke ko la le lo ma me mo
              "cyrillic": "ба бе бо да де до за зе ка ко ла ле ло ма ме мо на не но па пе ра ре ро са се со та те то ва ве во".split()}
 ENDINGS = {"latin": {"f": "lina", "m": "rius", "n": "rin", "surname": "nsen"},
            "cyrillic": {"f": "лина", "m": "мир", "n": "рин", "surname": "ренко"}}
-#: Draws after which a kind of entity is taken to have no free replacements left.
-MOST_DRAWS = 100
+#: Draws in an entity's own format.  Its free replacements may have run out then, so each further draw
+#: is from a larger space: a digit, letter or syllable longer, or an IPv6 address.
+DRAWS_IN_FORMAT = 8
 
 
 def _digits(text: Column) -> Column:
@@ -95,6 +98,7 @@ def surrogate(part: Column, draw: Column, key: str) -> Column:
     """The replacement of an entity ("kind:value") at its draw-th draw, in the common spelling."""
     kind, value = F.substring_index(part, ":", 1), F.regexp_replace(part, "^[a-z]+:", "")
     seed = F.sha2(F.concat_ws("|", F.lit(key), part, draw.cast("string")), 256)
+    longer = F.greatest(F.lit(0), draw - (DRAWS_IN_FORMAT - 1))
 
     def pick(i, count: int) -> Column:
         return F.pmod(F.xxhash64(seed, F.lit(i) if isinstance(i, int) else i), F.lit(count)).cast("int")
@@ -114,7 +118,8 @@ def surrogate(part: Column, draw: Column, key: str) -> Column:
     def name(script: str) -> Column:
         syllables = F.array(*[F.lit(s) for s in SYLLABLES[script]])
         ending = F.create_map(*[F.lit(x) for pair in ENDINGS[script].items() for x in pair])
-        return F.concat(*[F.get(syllables, pick(i, len(SYLLABLES[script]))) for i in range(4)], F.element_at(ending, kind))
+        drawn = F.transform(F.sequence(F.lit(0), longer + 3), lambda i: F.get(syllables, pick(i, len(SYLLABLES[script]))))
+        return F.concat(F.array_join(drawn, ""), F.element_at(ending, kind))
 
     def number(kept: int, length: Column) -> Column:
         drawn = F.array_join(F.transform(F.sequence(F.lit(1), length), lambda i: pick(i, 10).cast("string")), "")
@@ -122,12 +127,14 @@ def surrogate(part: Column, draw: Column, key: str) -> Column:
 
     user, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     host = F.translate(F.substring(F.sha2(F.concat_ws("|", F.lit(key), domain), 256), 1, 10), "0123456789", "ghijklmnop")
-    base = number(1, F.length(value) - 1)
+    base = number(1, F.length(value) - 1 + longer)
     checked = F.element_at(F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda d: F.concat(base, d.cast("string"))), passes_check), 1)
     address = F.concat_ws(".", 240 + pick(0, 15), pick(1, 256), pick(2, 256), 1 + pick(3, 254))  # a range that no host has
-    return (F.when(kind == "email", F.concat(alike(F.rpad(user, F.greatest(F.length(user), F.lit(8)), "x")), F.lit("@"), host, F.lit(".example")))
-            .when(kind == "secret", alike(value)).when(kind == "card", checked).when(kind == "address", address)
-            .when(kind == "phone", number(2, F.length(value))).when(kind == "number", number(0, F.length(value)))
+    address = F.when(longer == 0, address).otherwise(  # nor this one
+        F.concat(F.lit("2001:db8:"), F.regexp_replace(F.substring(seed, 1, 24), "(.{4})(?!$)", "$1:")))
+    return (F.when(kind == "email", F.concat(alike(F.rpad(user, F.greatest(F.length(user), F.lit(8)) + longer, "x")), F.lit("@"), host, F.lit(".example")))
+            .when(kind == "secret", alike(F.rpad(value, F.length(value) + longer, "a"))).when(kind == "card", checked).when(kind == "address", address)
+            .when(kind == "phone", number(2, F.length(value) + longer)).when(kind == "number", number(0, F.length(value) + longer))
             .when(value.rlike(r"\p{IsCyrillic}"), name("cyrillic")).otherwise(name("latin")))
 
 
@@ -136,6 +143,7 @@ def in_format(found: Column, drawn: Column) -> Column:
     first = F.get(drawn, F.lit(0))
     digits = F.array_join(F.transform(F.split(found, ""), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(
         first, F.length(_digits(F.substring(found, F.lit(1), i + 1))), F.lit(1))).otherwise(c)), "")
+    digits = F.concat(digits, F.substring(first, F.length(_digits(found)) + 1, F.length(first)))  # those of a longer number
     upper = (found == F.upper(found)) & (found != F.lower(found))
     words = F.concat_ws(" ", F.substring_index(found, " ", 1), F.array_join(F.transform(drawn, lambda w: F.initcap(w)), " "))
     return (F.when(F.size(drawn) == 0, found)
@@ -149,10 +157,10 @@ def redrawn(entities: DataFrame, key: str) -> DataFrame:
     """(part, draw) of the entities whose first replacement was taken or is real data.
 
     entities: (part), all different.  In each round one entity at most keeps a contested
-    replacement, and the others draw again.
+    replacement, and the others draw again, in the end from spaces that grow with every round.
     """
     drawn = entities.select("part", F.lit(0).alias("draw"))
-    for _ in range(MOST_DRAWS):
+    while True:
         real = entities.select(F.regexp_replace("part", "^[a-z]+:", "").alias("value"), F.lit(None).cast("string").alias("part"), F.lit(-1).alias("draw"))
         claims = real.union(drawn.select(surrogate(F.col("part"), F.col("draw"), key).alias("value"), "part", "draw"))
         # real data come first, then the entities that have drawn least
@@ -161,7 +169,6 @@ def redrawn(entities: DataFrame, key: str) -> DataFrame:
             "part", (F.col("draw") + (F.col("turn") > 1).cast("int")).alias("draw"), (F.col("turn") > 1).alias("again")))
         if drawn.where("again").isEmpty():
             return drawn.where("draw > 0").select("part", "draw")
-    raise ValueError("some kind of entity has more members than there are replacements")
 
 
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:

@@ -193,3 +193,25 @@ def test_surrogates_stay_distinct_where_few_are_possible(spark):
     docs = spark.createDataFrame([(i, n) for i, n in enumerate(numbers)], "doc_id long, text string")
     got = [r.text for r in surrogates.replace_personal_data(docs, "key").collect()]
     assert len(set(got)) == len(numbers) and not set(got) & set(numbers)
+
+
+def test_a_used_up_format_gives_way_to_a_longer_one(spark):
+    # all numbers are made up for the test: every number that starts with 10 and has five digits
+    numbers = [str(n) for n in range(10_000, 11_000)]
+    entities = spark.createDataFrame([(f"phone:{n}",) for n in numbers], "part string")
+    draws = entities.join(surrogates.redrawn(entities, "key"), "part", "left").withColumn("draw", F.coalesce("draw", F.lit(0)))
+    drawn = F.array(surrogates.surrogate(F.col("part"), F.col("draw"), "key"))
+    got = [r[0] for r in draws.select(surrogates.in_format(F.concat(F.lit("+"), F.substring("part", 7, 5)), drawn)).collect()]
+    assert len(set(got)) == len(numbers) and not {g[1:] for g in got} & set(numbers)
+    assert all(re.fullmatch(r"\+10\d{3,}", g) for g in got)
+    kinds = ["email:a@b.example", "secret:12345678", "card:4111111111111111", "address:10.0.0.1", "number:0585553468", "surname:lee", "f:анна"]
+    made = spark.createDataFrame([(k,) for k in kinds], "part string").select(
+        *[F.length(surrogates.surrogate(F.col("part"), F.lit(n), "key")).alias(f"n{n}") for n in (0, 9)]).collect()
+    assert all(r.n9 > r.n0 for r in made)
+
+
+def test_short_numbers_after_a_plus_are_no_phone_numbers(spark):
+    # made up for the test
+    docs = spark.createDataFrame([(0, "+10000 and +10 250 (12345)"), (1, "+45 12 34 56"), (2, "+1 (058) 5553")], "doc_id long, text string")
+    got = [r.text for r in surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert got[0] == "+10000 and +10 250 (12345)" and got[1] != "+45 12 34 56" and got[2] != "+1 (058) 5553"
