@@ -20,6 +20,10 @@ from salesmart.operators.materialize import materialize
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: (verdict, host, path) of the standing rules for crawled pages.
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+#: Suffixes of two labels under which strangers register their domains: the common ones of countries and of site hosters.
+LONG_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "edu.au", "net.au", "org.au", "co.nz", "co.za", "co.in", "co.jp", "ne.jp", "or.jp",
+                 "co.kr", "com.br", "com.mx", "com.ar", "com.tr", "com.cn", "com.tw", "com.hk", "com.sg", "co.il", "co.id",
+                 "github.io", "gitlab.io", "blogspot.com", "wordpress.com", "netlify.app", "vercel.app", "pages.dev", "herokuapp.com")
 #: Standard deviations from the posterior mean to its upper bound, and the least share of good pages.
 DEVIATIONS, LEAST_GOOD = 2.0, 0.5
 
@@ -56,13 +60,16 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior share of good pages per host: (host, labelled, mean, upper).
 
-    outcomes: (host, good), one row per page; good is 1, 0 or null for pages without a label, whose
+    outcomes: (host, good), one row per page, hosts without a port; good is 1, 0 or null for pages without a label, whose
     hosts are estimated too.  Pages are summed per host before anything else is joined.
     """
     labels = F.split("host", r"\.")
+    last_two = F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - 1), 2), ".")
+    suffix = F.when(last_two.isin(*LONG_SUFFIXES), last_two).otherwise(F.element_at(labels, -1))
+    above = F.size(F.split(suffix, r"\."))  # a domain has one label more than its suffix
     hosts = materialize(outcomes.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum("good"), F.lit(0)).alias("g"))
-                        .withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - 1), 2), "."))
-                        .withColumn("suffix", F.element_at(labels, -1)).withColumn("world", F.lit("")))
+                        .withColumn("domain", F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - above), above + 1), "."))
+                        .withColumn("suffix", suffix).withColumn("world", F.lit("")))
     levels = ["world", "suffix", "domain", "host"]
     total = hosts.agg(F.sum("g"), F.sum("n")).first()
     overall = ((total[0] or 0) + 1) / ((total[1] or 0) + 2)
@@ -101,11 +108,12 @@ def filter_urls(pages: DataFrame, labels: DataFrame, rules: Sequence[tuple[str,
     parsed = pages.select(F.col(id_col).alias("id"), (F.col(id_col) if label_id is None else label_id).alias("label_id"),
                           url_host(url).alias("host"), url_path(url).alias("path"))
     parsed = parsed.select("id", "label_id", F.coalesce("host", F.lit("")).alias("host"), F.coalesce("path", F.lit("")).alias("path"))
+    parsed = parsed.withColumn("site", F.regexp_replace("host", r":\d*$", ""))
     known = labels.toDF("label_id", "good").where("label_id is not null")
     # pages without an id for their label would all meet in one task of the join
-    outcomes = parsed.where("label_id is not null").join(known, "label_id", "left").select("host", "good").union(
-        parsed.where("label_id is null").select("host", F.lit(None).alias("good")))
-    judged = look_up(parsed, materialize(host_reputation(outcomes).select("host", "mean", "upper")), "host")
+    outcomes = parsed.where("label_id is not null").join(known, "label_id", "left").select(F.col("site").alias("host"), "good").union(
+        parsed.where("label_id is null").select("site", F.lit(None).alias("good")))
+    judged = look_up(parsed, materialize(host_reputation(outcomes).select(F.col("host").alias("site"), "mean", "upper")), "site")
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     own = F.when(F.col("upper") < least_good, "block").otherwise("allow")
     return judged.select(F.col("id").alias(id_col), "host", "path", rule.alias("rule"),

@@ -125,6 +125,15 @@ def test_a_host_is_judged_by_the_documents_its_pages_show(spark, tmp_path):
     assert got[200] == got[201] == "block"
 
 
+def test_strangers_under_a_long_suffix_and_ports(spark):
+    made = [(i, f"http://www.{'good' if i % 2 else 'bad'}.co.uk{':8080' if i % 3 else ''}/") for i in range(400)]
+    pages = spark.createDataFrame([*made, (400, "http://new.bad.co.uk:81/"), (401, "http://new.good.co.uk/")], "page_id long, url string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "id long, good int")
+    got = {r.page_id: r for r in urls.filter_urls(pages, labels).collect()}
+    assert got[0].reputation == got[2].reputation and got[2].host == "www.bad.co.uk:8080"
+    assert got[400].reputation < 0.4 and got[401].reputation > 0.6
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (i % 50 + 1), ["a", "b", "c", None][i % 4]) for i in range(8000)] + [(9000, None, "a"), (9001, "", "b"), (1, "w w", "b")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
