@@ -197,8 +197,10 @@ def segment_keys(members: np.ndarray, similarity: Fraction, widespread: np.ndarr
             at = np.repeat(np.arange(count), sizes)[each]
             keys.append(mix((sums[at] - rare[each] * _ODD[1]) ^ mark[at]))
         if filled.sum() + doubled.sum() <= most:
-            sizes, sums, mark = _segments(members, most + 1, 2 * band + 1)
-            keys.append(mix(sums ^ mark))
+            # unrelated sets share empty segments, so those count only where too few have members
+            sizes, sums, mark = _segments(members, most + 1 + most // 2, 2 * band + 1)
+            filled = sizes > 0
+            keys.append(mix(sums ^ mark)[filled if filled.sum() > most else slice(None)])
     return np.unique(np.concatenate(keys))
 
 
