@@ -14,7 +14,6 @@ import string
 import uuid
 import zlib
 from array import array
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import table
-from salesmart.operators.materialize import scratch_root
+from salesmart.operators.materialize import materialize, scratch_root
 from salesmart.operators.numbering import cumulative_sum
 
-#: Words whose ids a task remembers; of their parts, twice as many.
-CACHED_WORDS = 600_000
+#: Words whose ids a task remembers, and as many parts of words.
+CACHED_WORDS = 1_000_000
 ORC = {"orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01", "orc.stripe.size": str(64 << 20),
        "orc.row.index.stride": "1000", "compression": "zstd"}
 #: ASCII marks that never join the letters before them; the apostrophe can.
 _MARKS = "".join(c for c in string.punctuation if c != "'")
+#: Latin text, whose lower case is its normal form, and two marks side by side, which may be one token.
+_PLAIN = re.compile("[\t-\r\x20-\x7eÀ-ÖØ-öø-įı-ſ]*")
+_ADJACENT = re.compile(f"[{re.escape(string.punctuation)}]{{2}}").search
 #: Characters that str.split takes for white space, but tokenizers do not.
 _NOT_SPACE = re.compile("[\x1c-\x1f]")
 #: Words of Latin letters, which normalisation leaves as they are but for their case.  The dotted
@@ -65,16 +67,23 @@ class WordTokenizer:
     def _ids(self, text: str) -> list[int]:
         return self.library.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _merged(self, word: str) -> bytes:
+        """The ids of a lower-case Latin word."""
+        tokens = self.merges.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(_VISIBLE))
+        return array("i", [t.id for t in tokens]).tobytes()
+
     def _learn(self, words: set[str]) -> None:
         split = {}
         for word in words:
+            if _LATIN.fullmatch(word):
+                self.words[word] = self._merged(word.lower())
+                continue
             stem = word.rstrip(_MARKS)
             split[word] = (stem.lower(), word[len(stem):]) if _LATIN.fullmatch(stem) else (word, "")
         new = {p for pair in split.values() for p in pair}.difference(self.parts)
         latin = {p for p in new if _LATIN.fullmatch(p)}
         for part in latin:
-            tokens = self.merges.tokenize(part if part.isascii() else part.encode().decode("latin-1").translate(_VISIBLE))
-            self.parts[part] = array("i", [t.id for t in tokens]).tobytes()
+            self.parts[part] = self._merged(part)
         new -= latin
         plain = [p for p in new if self.mark not in p]
         for first in range(0, len(plain), 1000):  # one call for many words, with a mark between them
@@ -91,18 +100,37 @@ class WordTokenizer:
         for word, (stem, marks) in split.items():
             self.words[word] = self.parts[stem] + self.parts[marks] if marks else self.parts[stem]
 
+    @staticmethod
+    def _split(text: str) -> list[str] | None:
+        """The words of a text, or None if white space doesn't tell them apart.
+
+        Marks that stand alone are tokens of their own, so plain text has them as words apart, in
+        lower case.  That leaves few different words.
+        """
+        if _PLAIN.fullmatch(text) and not _ADJACENT(text):
+            text = text.lower()
+            for mark in _MARKS:
+                if mark in text:
+                    text = text.replace(mark, f" {mark} ")
+            return text.split()
+        return None if _NOT_SPACE.search(text) else text.split()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [None if _NOT_SPACE.search(t) else t.split() for t in texts]
-        distinct = set(chain.from_iterable(words for words in split if words))
-        if len(self.words) + len(distinct) > CACHED_WORDS:
-            self.words.clear()
-            if len(self.parts) > 2 * CACHED_WORDS:
+        split = [self._split(t) for t in texts]
+        found = [None if words is None else list(map(self.words.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found, strict=True) if words and None in ids
+               for w, x in zip(words, ids, strict=True) if x is None}
+        if new:
+            if len(self.words) + len(new) > CACHED_WORDS:
+                self.words.clear()
+            if len(self.parts) > CACHED_WORDS:
                 self.parts.clear()
-        self._learn(distinct.difference(self.words))
-        known = self.words.__getitem__
-        return [np.array(self._ids(text), np.int32) if words is None else np.frombuffer(b"".join(map(known, words)), np.int32)
-                for text, words in zip(texts, split, strict=True)]
+            self._learn(new)
+            found = [[self.words[w] if x is None else x for w, x in zip(words, ids, strict=True)] if words and None in ids else ids
+                     for words, ids in zip(split, found, strict=True)]
+        return [np.array(self._ids(text), np.int32) if ids is None else np.frombuffer(b"".join(ids), np.int32)
+                for text, ids in zip(texts, found, strict=True)]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -153,6 +181,6 @@ def token_index(spark, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     folder = f"{scratch_root(spark)}/tokens/{uuid.uuid4().hex}"
     stored = write_token_files(table(spark, sf_dir, "documents"), folder, tokenizer, end_id=2)
-    sizes = stored.mapInArrow(_checksums, "doc_id long, n_tokens long, ids_crc32 long")
+    sizes = materialize(stored.mapInArrow(_checksums, "doc_id long, n_tokens long, ids_crc32 long"))
     return (cumulative_sum(sizes, ["doc_id"], "n_tokens", "start", inclusive=False)
             .select("doc_id", F.col("start").cast("long").alias("start"), "n_tokens", "ids_crc32"))
