@@ -8,6 +8,7 @@ ends the word.  The trees of all new words of a batch are one array and take the
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 import re
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import table
 
 #: Pieces of text whose ids a task remembers, and the longest that is remembered.
-CACHED_PIECES, CACHED_LENGTH = 500_000, 256
+CACHED_PIECES, CACHED_LENGTH = 400_000, 256
 #: Characters of texts that are encoded together, and tree nodes that are built together.
-CHUNK_CHARS, TREE_NODES = 2_000_000, 1 << 21
+CHUNK_CHARS, TREE_NODES = 1_000_000, 1 << 18
 
 #: Byte-level vocabularies write each byte as a visible character: Latin-1 where it has one, else
 #: the next free one from U+0100 on.
@@ -221,23 +222,24 @@ def encode_words(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
             .withColumnRenamed("id", id_col))
 
 
-def decode_words(tokens: DataFrame, tokenizer: str) -> DataFrame:
-    """Add the text that `ids` stand for, in UTF-8, as `decoded`; without ids it is empty."""
+def _decode(path: str):
     def run(batches):
-        merges = pair_merges(tokenizer)
+        merges = pair_merges(path)
         for batch in batches:
             ids = batch.column(batch.schema.names.index("ids"))
             flat, ends = ids.flatten().to_numpy(zero_copy_only=False), np.cumsum([0, *ids.value_lengths().to_pylist()])
             decoded = [merges.decode(flat[a:b]) for a, b in zip(ends, ends[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(decoded, pa.binary())], [*batch.schema.names, "decoded"])
+    return run
 
+
+def decode_words(tokens: DataFrame, tokenizer: str) -> DataFrame:
+    """Add the text that `ids` stand for, in UTF-8, as `decoded`; without ids it is empty."""
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(run, f"{fields}, decoded binary")
+    return tokens.mapInArrow(_decode(tokenizer), f"{fields}, decoded binary")
 
 
 def _digests(batches):
-    import hashlib
-
     for batch in batches:
         ids, decoded = batch.column(1), batch.column(2)
         flat, ends = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
@@ -249,8 +251,12 @@ def _digests(batches):
 
 
 def word_round_trip(spark, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """Encode every document by its words, decode the ids again, and describe both by length and digest."""
+    """Encode every document by its words, decode the ids again, and describe both by length and digest.
+
+    The three steps follow one another in the same Python process, which holds the vocabulary once.
+    """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    done = decode_words(encode_words(table(spark, sf_dir, "documents"), tokenizer), tokenizer)
-    return (done.select(F.col("doc_id").cast("long").alias("doc_id"), "ids", "decoded")
-            .mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
+    encode, decode = _encode(tokenizer, True), _decode(tokenizer)
+    return (table(spark, sf_dir, "documents").select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(lambda batches: _digests(decode(encode(batches))),
+                        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"))
