@@ -22,7 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import broadcast_if_small
 from salesmart.operators.materialize import materialize
 
 #: Words that an index holds (more if one group has more), and words that a task counts before it passes them on.
@@ -151,7 +150,7 @@ def follow_forms(forms: DataFrame) -> DataFrame:
     """
     found = materialize(forms.select("word", F.col("form").alias("root")))
     while True:
-        ahead = broadcast_if_small(found.select(F.col("word").alias("root"), F.col("root").alias("later")))
+        ahead = found.select(F.col("word").alias("root"), F.col("root").alias("later"))
         further = materialize(found.join(ahead, "root", "left").select("word", F.coalesce("later", "root").alias("root"), "later"))
         if further.where("later is not null").isEmpty():
             return found
@@ -179,5 +178,5 @@ def spelling_variants(docs: DataFrame, text_col: str = "text", min_length: int =
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
         F.when(chosen, F.col("best.near")).alias("form"), F.when(chosen, best_n).alias("form_n")))
     roots = follow_forms(variants.where("form is not null"))
-    return variants.join(broadcast_if_small(roots), "word", "left").select(
+    return variants.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
