@@ -32,6 +32,14 @@ CACHED_SLICES = 200_000
 CHUNK_CHARS = 500_000
 
 WHITE_SPACE = "\t\n\x0b\f\r \x85\xa0                　"
+#: Letters and digits of Unicode 16, which Python's tables may lack: first and last code points.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85),
+    (0x10EC2, 0x10EC4), (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7),
+    (0x113D1, 0x113D1), (0x113D3, 0x113D3), (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C),
+    (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0)]
+NEW_DIGITS = [(0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79),
+              (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA)]
 #: Classes of characters.  ENDS finishes a contraction ('s 't 'm 'd), BEGINS is the first letter of
 #: a longer one ('re 've 'll); BLANK and SPACE come last before something else, GAP does not.
 LETTER, ENDS, BEGINS, DIGIT, QUOTE, MARK, SPACE, BLANK, GAP = range(9)
@@ -83,6 +91,9 @@ def _classes() -> np.ndarray:
         kind = unicodedata.category(chr(c))[0]
         if kind in "LN":
             kinds[c] = LETTER if kind == "L" else DIGIT
+    for ranges, kind in ((NEW_LETTERS, LETTER), (NEW_DIGITS, DIGIT)):
+        for first, last in ranges:
+            kinds[first:last + 1] = kind
     kinds[[ord(c) for c in WHITE_SPACE]] = GAP
     kinds[ord("'")] = QUOTE
     return kinds

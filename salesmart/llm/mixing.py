@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from salesmart.llm.common import broadcast_if_small, table, with_results
 from salesmart.operators.materialize import materialize
 
-#: Words of a block, and about how many words make a shard.
-BLOCK_WORDS, SHARD_WORDS = 128, 1_000_000
+#: Words of a block, and about how many words make a shard.  Blocks are shorter where the smallest
+#: target would be less than LEAST_BLOCKS of them.
+BLOCK_WORDS, LEAST_BLOCKS, SHARD_WORDS = 128, 16, 1_000_000
 
 
 def count_words(text: Column) -> Column:
@@ -92,24 +93,27 @@ def mix_sources(docs: DataFrame, weights: DataFrame, most_repeats: int = 3, seed
               .alias("a").join(weights.alias("b"), F.expr("a.source <=> b.source"))
               .select("a.source", F.col("b.weight").cast("double").alias("weight"), "source_size"))
     sources = source_targets(totals, most_repeats).withColumn("all", F.lit(0))
-    blocks = F.round(F.sum("target").over(Window.partitionBy("all")) / BLOCK_WORDS).cast("long")
-    sources = materialize(sources.withColumn("seats", blocks))
+    all_sources = Window.partitionBy("all")
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(all_sources)
+    block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.floor(F.coalesce(smallest, F.lit(0.0)) / LEAST_BLOCKS))).cast("long")
+    sources = materialize(sources.withColumn("block", block)
+                          .withColumn("seats", F.round(F.sum("target").over(all_sources) / F.col("block")).cast("long")))
     given = apportion(sources, ["all"], ["source"], "target", "seats")
     sources = materialize(sources.alias("a").join(given.alias("b"), F.expr("a.source <=> b.source")).select(
         F.col("a.source").alias("_op_name"), F.col("source_size").alias("_op_source_size"),
-        F.col("target").alias("_op_target"), F.col("given").alias("_op_blocks"),
+        F.col("target").alias("_op_target"), F.col("given").alias("_op_blocks"), F.col("block").alias("_op_block"),
         F.greatest(F.lit(1), F.ceil(F.col("source_size") / SHARD_WORDS)).cast("long").alias("_op_shards")))
 
     draw = F.xxhash64(F.lit(seed), F.col(id_col))
     placed = (sized.join(broadcast_if_small(sources), F.expr("_op_source <=> _op_name"), "left")
               .withColumn("_op_draw", draw).withColumn("_op_shard", F.pmod("_op_draw", "_op_shards")))
     shards = (placed.where("_op_shards is not null").groupBy("_op_source", "_op_shard")
-              .agg(F.sum("_op_size").alias("words"), F.first("_op_blocks").alias("seats")))
+              .agg(F.sum("_op_size").alias("words"), F.first("_op_blocks").alias("seats"), F.first("_op_block").alias("block")))
     shards = materialize(shards)
     quotas = apportion(shards, ["_op_source"], ["_op_shard"], "words", "seats")
-    run = F.least(F.col("given") * BLOCK_WORDS, F.col("words") * most_repeats)
+    run = F.least(F.col("given") * F.col("block"), F.col("words") * most_repeats)
     first = F.pmod(F.xxhash64(F.lit(seed), F.col("a._op_source"), F.col("a._op_shard")),
-                   F.greatest(F.lit(1), F.ceil(F.col("words") / BLOCK_WORDS))) * BLOCK_WORDS
+                   F.greatest(F.lit(1), F.ceil(F.col("words") / F.col("block")))) * F.col("block")
     quotas = materialize(shards.alias("a").join(quotas.alias("b"), F.expr(
         "a._op_source <=> b._op_source and a._op_shard = b._op_shard")).select(
         F.col("a._op_source").alias("_op_of"), F.col("a._op_shard").alias("_op_part"),

@@ -15,6 +15,8 @@ All of it runs as DataFrame operations.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,12 +26,12 @@ from salesmart.operators.materialize import materialize
 #: Titles that announce the name of a person, by gender ("n" for both).
 TITLES = {"f": "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|госпожа", "m": "Mr|Herr|Monsieur|Señor|Sr|Господин|господин", "n": "Dr|Prof"}
 _TITLE = "|".join(TITLES.values())
-_NAME = r"\p{Lu}[\p{L}'’-]{1,30}"
+_NAME = r"\p{Lu}[\p{L}'’-]++"
 #: What a secret's value follows: a keyword, with or without more words joined to it, and = or :.
 SECRET_NAME = r"(?i:token|secret|passwd|password|api[_-]?key)(?:[_-][A-Za-z0-9_-]{0,100}+)?[\"']?\s{0,3}[=:]\s{0,3}"
 _BARE = r"[^\s\"'&<>]"
 #: A value without quotes follows = at once, has a digit or is long; others are words of a sentence or names in code.
-SECRET = (rf"{SECRET_NAME}(?:[\"'][^\"'\s]{{8,}}+[\"']"
+SECRET = (rf"{SECRET_NAME}(?:\"[^\"\n]{{8,}}+\"|'[^'\n]{{8,}}+'"
           rf"|(?:(?<==)|(?={_BARE}{{0,40}}\d|{_BARE}{{41}})){_BARE}{{7,}}[^\s\"'&<>.,;:!?)\]}}])")
 PERSON = rf"(?:{_TITLE})\.? {_NAME}(?: {_NAME}){{0,2}}"
 EMAIL = r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
@@ -203,6 +205,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
         *[F.col(f"`{c}`") for c in order])
 
 
-def documents_without_personal_data(spark, sf_dir: str, key: str = "salesmart") -> DataFrame:
-    """All documents with surrogates in place of personal data."""
-    return replace_personal_data(table(spark, sf_dir, "documents").select("doc_id", "text"), key)
+def secret_key(spark) -> str:
+    """The session's spark.salesmart.surrogateKey, or a new random key where it is not set."""
+    return spark.conf.get("spark.salesmart.surrogateKey", None) or secrets.token_hex(32)
+
+
+def documents_without_personal_data(spark, sf_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with surrogates in place of personal data, by `key` or the session's key."""
+    return replace_personal_data(table(spark, sf_dir, "documents").select("doc_id", "text"), key or secret_key(spark))

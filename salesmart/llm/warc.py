@@ -26,6 +26,8 @@ REVISIT_BYTES = 100
 ARCHIVE_BYTES = 256 << 20
 #: Ranges with a smaller gap are read together, up to so many bytes at once.
 GAP_BYTES, READ_BYTES = 64 << 10, 8 << 20
+#: Bytes of records that a task reads, and the most tasks that they are dealt over.
+TASK_BYTES, MOST_TASKS = 16 << 20, 20_000
 
 INDEX = "file string, offset long, length long, url string, digest string, page_id long, record_type string"
 RECORD = ("page_id long, url string, record_type string, refers_to long, payload_digest string, "
@@ -152,12 +154,15 @@ def _read(folder: str):
     return run
 
 
-def read_records(index: DataFrame, folder: str) -> DataFrame:
+def read_records(index: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The records that `index` (any selection of its rows) names, with the columns of RECORD.
 
+    The number of reading tasks follows from the length of the records, not from that of the index.
     A revisit record has no payload; its digest and size are those of the page it refers to.
     """
-    return (index.select("file", "offset", "length").repartitionByRange("file", "offset")
+    total = index.agg(F.sum("length")).first()[0] or 0
+    tasks = min(MOST_TASKS, -(-total // task_bytes) or 1)
+    return (index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
             .sortWithinPartitions("file", "offset").mapInArrow(_read(_uri(f"{folder}/archives")), RECORD))
 
 
