@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators import distinct_lines, latest_revisions
-from salesmart.plans import analyses, model, quality
+from salesmart.plans import analyses, mart, model, quality
 from salesmart.sinks import Warehouse
 from salesmart.sources import TABLE_NAMES, Sources
 
@@ -107,15 +107,23 @@ write_dim_date = _write_one("dim_date", model.dim_date)
 write_dim_product_history = _write_one("dim_product_history", model.dim_product_history)
 write_fact_sales = _write_one("fact_sales", model.fact_sales)
 write_fact_sales_historical_cost = _write_one("fact_sales_historical_cost", model.fact_sales_historical_cost)
+write_sales_mart = _write_one("sales_mart", mart.sales_mart)
 write_late_order_report = _write_one("late_orders", quality.late_order_report)
 
 
-def upsert_current_orders(spark: SparkSession, path: str, warehouse: Warehouse | None = None,
-                          current: DataFrame | None = None) -> DataFrame:
-    """Merge the order header feed into the current-orders table and write the result."""
-    src = Sources(spark, path)
-    merged = quality.merge_current_orders(current, src.order_header)
-    return (warehouse or Warehouse(spark)).write("current_orders", merged)
+def upsert_current_orders(source: SparkSession | Sources, path: str | None = None,
+                          warehouse: Warehouse | None = None) -> DataFrame:
+    """Merge the order header feed into the current-orders table of the warehouse.
+
+    The table that the last finished run left is read, an arriving revision replaces an order only
+    if it is higher, and the result is a new version of the table.  A run that fails before its end
+    leaves the last version as it was.
+    """
+    src = Sources.of(source, path)
+    warehouse = warehouse or Warehouse(src.spark)
+    written = warehouse.write("current_orders", quality.merge_current_orders(warehouse.last("current_orders"), src.order_header))
+    warehouse.finish("current_orders")
+    return written
 
 
 def write_clean_order_lines(spark: SparkSession, path: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -7,7 +7,8 @@ end excludes later hours of that day.  Copies of a version count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.operators.patterns import point_in_time_lookup
 
@@ -28,3 +29,20 @@ def versions_in_force(df: DataFrame, versions: DataFrame, at: str, key: str = "p
     return point_in_time_lookup(df, versions.withColumnRenamed("product_id", key), key=key, at=at,
                                 start="start_date", end="end_date", value="standard_cost",
                                 out=f"{prefix}cost").withColumnRenamed(f"{prefix}cost_start", f"{prefix}start")
+
+
+def with_cost_versions(products: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add each product's cost versions as one array, latest start first (NULL without any).
+
+    A line that needs a single cost then stays one row; see cost_at.
+    """
+    listed = versions.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct(
+        F.col("start_date").alias("start"), F.col("end_date").alias("end"), F.col("standard_cost").alias("cost"))), asc=False)
+        .alias("cost_versions"))
+    return products.join(listed, "product_id", "left")
+
+
+def cost_at(at: str, fallback: str = "standard_cost") -> Column:
+    """The cost in force at `at` from `cost_versions`: of several versions the latest start, of none `fallback`."""
+    in_force = F.filter("cost_versions", lambda v: (v["start"] <= F.col(at)) & (v["end"].isNull() | (F.col(at) <= v["end"])))
+    return F.coalesce(F.get(in_force, F.lit(0))["cost"], fallback)

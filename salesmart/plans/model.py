@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from salesmart.functions import customer_code, date_key, full_name
 from salesmart.functions.dates import day_name, iso_day_of_week, month_name
 from salesmart.operators import (
-    align_versions, attach_geography, distinct_lines, latest_revisions, surrogate_keys, versions_in_force,
+    align_versions, attach_geography, cost_at, distinct_lines, latest_revisions, surrogate_keys, versions_in_force,
+    with_cost_versions,
 )
 from salesmart.operators.history import distinct_versions
 from salesmart.plans import sqltext as q
@@ -198,17 +199,12 @@ def fact_sales_historical_cost(src: Sources) -> DataFrame:
     """The sales fact costed at the version in force on the order date, one row per line.
 
     Where versions overlap, the one with the latest start wins; with none in
-    force, the product's current cost.  The lines stay partitioned by order_id
-    through the broadcast lookups, so picking the version per line adds no shuffle.
+    force, the product's current cost.  A product brings its versions as one
+    array, so lines are neither multiplied nor shuffled for the lookup.
     """
-    lines = _fact_lines(src)
-    costed = versions_in_force(lines, distinct_versions(src.lookup("cost_history")), at="order_date")
-    keep = [c for c in lines.columns if c not in ("order_id", "line_id")]
-    picked = (costed.groupBy("order_id", "line_id")
-              .agg(*[F.first(c).alias(c) for c in keep],
-                   F.max_by("version_cost", "version_start").alias("version_cost")))
-    return _fact_select(picked.withColumn("unit_cost", F.coalesce("version_cost", "standard_cost")),
-                        "unit_cost")
+    versions = with_cost_versions(src.lookup("product").select("product_id"), distinct_versions(src.lookup("cost_history")))
+    costed = _fact_lines(src).join(F.broadcast(versions) if src.is_small("product") else versions, "product_id")
+    return _fact_select(costed.withColumn("unit_cost", cost_at("order_date")), "unit_cost")
 
 
 FACT_SALES_HISTORICAL_COST_SQL = _FACT_BASE_SQL + """

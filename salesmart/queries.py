@@ -5,10 +5,10 @@ from __future__ import annotations
 import inspect
 
 from salesmart.plans import (
-    analyses, approx, baskets, customers, forecast, insights, learning, model, operations, quality, trends,
+    analyses, approx, baskets, customers, forecast, insights, learning, lifecycle, mart, model, operations, quality, resellers, trends,
 )
 
-MODULES = (analyses, model, customers, trends, operations, quality, approx, baskets, forecast, learning, insights)
+MODULES = (analyses, model, customers, trends, operations, quality, approx, baskets, forecast, learning, insights, lifecycle, mart, resellers)
 
 
 def all_queries() -> dict:

@@ -12,6 +12,9 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesmart.sources.catalog import read_or_none
 
 
 def new_run_id() -> str:
@@ -39,3 +42,15 @@ class Warehouse:
         written = self.spark.read.parquet(self.path(table))
         written.createOrReplaceTempView(table)
         return written
+
+    def last(self, table: str) -> DataFrame | None:
+        """The table as the last run left it that was marked as finished, or None."""
+        runs = read_or_none(self.spark, f"{self.root}/{table}/finished")
+        return None if runs is None else self.spark.read.parquet(f"{self.root}/{table}/{runs.orderBy(F.desc('run')).first()['run_id']}")
+
+    def finish(self, table: str) -> None:
+        """Mark this run's `table` as the one that the next run continues from."""
+        runs = read_or_none(self.spark, f"{self.root}/{table}/finished")
+        run = 1 if runs is None else runs.agg(F.max("run")).first()[0] + 1
+        (self.spark.createDataFrame([(run, self.run_id)], "run long, run_id string").coalesce(1)
+         .write.mode("append").parquet(f"{self.root}/{table}/finished"))

@@ -11,10 +11,21 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.sources.schemas import FIXED_TABLE_MAX_ROWS, FIXED_TABLES, SCHEMAS
+from salesmart.sources.schemas import FIXED_TABLE_MAX_BYTES, FIXED_TABLES, SCHEMAS
+
+
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet rows at `path`, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 class SchemaMismatch(ValueError):
@@ -43,6 +54,11 @@ def check_schema(name: str, df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's estimate of the size of `df`, from file sizes and column types."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 class Sources:
     """The source tables of one snapshot, read on first use."""
 
@@ -105,12 +121,13 @@ class Sources:
     def lookup(self, name: str) -> DataFrame:
         """A fixed-size table, hinted for broadcast once its size bound is confirmed.
 
-        The check reads at most FIXED_TABLE_MAX_ROWS + 1 rows.  A table above the
-        bound is returned without a hint, so Spark plans a shuffled join instead.
+        The size comes from the plan's statistics, so no job runs for it.  A table above
+        the bound is returned without a hint, so Spark plans a shuffled join instead.
         """
-        df = self.table(name)
-        if name not in FIXED_TABLES:
-            return df
+        return F.broadcast(self.table(name)) if self.is_small(name) else self.table(name)
+
+    def is_small(self, name: str) -> bool:
+        """Whether `name` is a table of fixed size and within the bound for a broadcast."""
         if name not in self._bounded:
-            self._bounded[name] = df.limit(FIXED_TABLE_MAX_ROWS + 1).count() <= FIXED_TABLE_MAX_ROWS
-        return F.broadcast(df) if self._bounded[name] else df
+            self._bounded[name] = name in FIXED_TABLES and estimated_bytes(self.table(name)) <= FIXED_TABLE_MAX_BYTES
+        return self._bounded[name]

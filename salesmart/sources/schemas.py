@@ -94,9 +94,9 @@ SCHEMAS = {
 }
 
 # Catalogue and geography tables have a fixed size, independent of sales volume.
-# Joins may broadcast them once their row count has been checked against this bound.
+# Joins may broadcast them once their estimated size has been checked against this bound.
 FIXED_TABLES = ("territory", "state_province", "product", "cost_history", "price_history", "special_offer")
-FIXED_TABLE_MAX_ROWS = 200_000
+FIXED_TABLE_MAX_BYTES = 32 << 20
 
 # The tables that the load job copies; special offers are a catalogue of their own.
 TABLE_NAMES = tuple(name for name in SCHEMAS if name != "special_offer")

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from salesmart.sources.catalog import read_or_none
 
 BATCH = "_batch"
 DELETED = "_deleted"
@@ -41,16 +42,6 @@ def touched_ranges(order_ids: DataFrame) -> list[int]:
     return sorted(r[0] for r in order_ids.select(order_range(F.col("order_id")).alias("r")).distinct().collect())
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet rows at `path`, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-
-
 class ChangeLog:
     """Append-only rows of one feed, tagged with the batch that brought them.
 
@@ -67,7 +58,7 @@ class ChangeLog:
 
     def read(self, ranges: list[int] | None = None) -> DataFrame:
         """All rows, or only those in the given order-id ranges (read by partition pruning)."""
-        stored = _read(self.spark, self.path)
+        stored = read_or_none(self.spark, self.path)
         if stored is None:
             return self.spark.createDataFrame([], self.schema)
         if ranges is not None:
@@ -90,7 +81,7 @@ class VersionedTable:
 
         `only` (a DataFrame of key values) restricts the read to those keys first.
         """
-        stored = _read(self.spark, self.path)
+        stored = read_or_none(self.spark, self.path)
         if stored is None:
             return None
         if only is not None:
@@ -113,7 +104,7 @@ class Progress:
 
     def last(self, name: str):
         """The value recorded by the latest batch under `name`, or None."""
-        stored = _read(self.spark, self.path)
+        stored = read_or_none(self.spark, self.path)
         if stored is None:
             return None
         rows = (stored.where(F.col("name") == name)
@@ -126,7 +117,7 @@ class Progress:
         Called before an attempt writes anything, so a rerun after a failure never ties with rows
         that the failed attempt left behind.
         """
-        stored = _read(self.spark, self.path)
+        stored = read_or_none(self.spark, self.path)
         last = None if stored is None else stored.agg(F.max(BATCH)).collect()[0][0]
         version = 0 if last is None else int(last) + 1
         self.record(version, "begun", None)

@@ -8,12 +8,12 @@ import os
 import pytest
 
 from salesmart.plans import (
-    analyses, approx, baskets, customers, forecast, insights, model, operations, quality, trends,
+    analyses, approx, baskets, customers, forecast, insights, lifecycle, mart, model, operations, quality, resellers, trends,
 )
 from salesmart.sources import Sources
 
-MODULES = (analyses, approx, baskets, customers, forecast, insights, model, operations, quality, trends)
-PYTHON_ALLOWED = {"duplicate_person_names"}
+MODULES = (analyses, approx, baskets, customers, forecast, insights, lifecycle, mart, model, operations, quality, resellers, trends)
+PYTHON_ALLOWED = {"duplicate_person_names", "reseller_master"}
 
 
 def _queries():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,7 +52,6 @@ def test_load_sources_counts_every_stored_row(spark, sf001, tmp_path):
 
 
 def test_report_writes_fifteen_answers_in_order(spark, tmp_path):
-    import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     wh = Warehouse(spark, str(tmp_path))
     counts = jobs.sales_questions_report(spark, folder, wh).collect()
@@ -60,7 +61,6 @@ def test_report_writes_fifteen_answers_in_order(spark, tmp_path):
 
 
 def test_star_schema_and_quality_jobs_write_tables(spark, tmp_path):
-    import os
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     wh = Warehouse(spark, str(tmp_path))
     counts = {r.table_name: r.row_count for r in jobs.build_star_schema(spark, folder, wh).collect()}
@@ -69,5 +69,17 @@ def test_star_schema_and_quality_jobs_write_tables(spark, tmp_path):
     assert lines.count() == spark.read.parquet(f"{folder}/order_line.parquet").select("line_id").distinct().count()
     assert spark.read.parquet(wh.path("order_line_quarantine")).where(F.col("reason").isNull()).count() == 0
     merged = jobs.upsert_current_orders(spark, folder, wh)
-    again = jobs.upsert_current_orders(spark, folder, Warehouse(spark, str(tmp_path)), current=merged)
+    again = jobs.upsert_current_orders(spark, folder, Warehouse(spark, str(tmp_path)))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+
+
+def test_a_second_run_merges_into_the_stored_orders(spark, tmp_path):
+    """Later feeds hold other orders, and an older revision that arrives late."""
+    header = Sources(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")).order_header
+    one = header.limit(1)
+    feeds = [one.withColumn("order_id", F.lit(i).cast("long")).withColumn("revision_number", F.lit(r)) for i, r in ((1, 2), (2, 1), (1, 1), (2, 3))]
+    for part in (feeds[0].union(feeds[1]), feeds[2], feeds[3]):
+        table = jobs.upsert_current_orders(Sources(spark, frames={"order_header": part}), warehouse=Warehouse(spark, str(tmp_path)))
+    assert {(r.order_id, r.revision_number) for r in table.collect()} == {(1, 2), (2, 3)}
+    Warehouse(spark, str(tmp_path)).write("current_orders", feeds[0])  # a run that ends before it is finished
+    assert Warehouse(spark, str(tmp_path)).last("current_orders").count() == 2
