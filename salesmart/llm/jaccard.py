@@ -12,7 +12,8 @@ Documents therefore only need comparing if they share such a segment key.
    unrelated documents together; a set with too few others is indexed by all its members too.
 2. Documents that share a key are linked to the smallest one that has it; the components of those
    links are the candidate groups.  Every truly similar pair lies within one group.
-3. Groups are cut into tiles of bounded size.  Each pair of tiles is compared exactly, and only
+3. Groups are cut into tiles of bounded size, each with sets of about one size.  Each pair of tiles
+   whose sizes allow similar sets is compared exactly, and only
    as many links as connect the similar documents are returned, never all pairs.
 
 Equal sets are one node from the first step on, so copies cost nothing after it.
@@ -26,7 +27,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.llm.common import broadcast_if_small, table
@@ -43,7 +44,7 @@ WIDE_SHARE, SLACK = 0.1, 0.4
 #: Documents that are sampled for widespread n-grams, and how many of them must have one.
 SAMPLE_DOCS, WIDESPREAD = 16_384, 8
 #: Words whose hashes a task remembers.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -345,6 +346,45 @@ def _pairs(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
+def _size_band(similarity: float) -> Column:
+    """A number for the size of a set; similar sets have the same number or neighbouring ones."""
+    return F.floor(F.log("size") / (-np.log(similarity) * 1.001)).cast("int")
+
+
+def _tiles(chosen: DataFrame, similarity: float) -> DataFrame:
+    """(component, tiles): the number of tiles of each size band of a group.
+
+    A group that fits one tile has a single band, whatever its sizes.
+    """
+    tiles = F.greatest(F.ceil(F.count("*") / TILE_DOCS), F.ceil(F.sum("size") / TILE_NGRAMS)).cast("int")
+    bands = (chosen.withColumn("band", _size_band(similarity)).groupBy("component", "band")
+             .agg(tiles.alias("tiles"), F.count("*").alias("docs"), F.sum("size").alias("ngrams")))
+    whole = (F.sum("docs") <= TILE_DOCS) & (F.sum("ngrams") <= TILE_NGRAMS)
+    every = F.map_from_entries(F.collect_list(F.struct("band", "tiles")))
+    return bands.groupBy("component").agg(F.when(whole, F.create_map(F.lit(0), F.lit(1))).otherwise(every).alias("tiles"))
+
+
+def _units() -> Column:
+    """The pairs of tiles in which a document is compared: with all tiles of its band and of those beside it.
+
+    The first tile of a pair is the one of the lower band, or the lower number in the same band;
+    side tells whether the document is in the second.
+    """
+    own = F.pmod(F.xxhash64("node"), F.element_at("tiles", F.col("band"))).cast("int")
+
+    def name(band: Column, tile: Column) -> Column:
+        return F.format_string("%05d-%09d", band, tile)
+
+    def beside(step: int) -> Column:
+        band = F.col("band") + step
+        others = F.sequence(F.lit(0), F.coalesce(F.try_element_at("tiles", band), F.lit(0)))
+        me = name(F.col("band"), own)
+        return F.transform(F.slice(others, F.lit(1), F.size(others) - 1), lambda tile: F.struct(
+            F.least(me, name(band, tile)).alias("first"), F.greatest(me, name(band, tile)).alias("second"), (me > name(band, tile)).alias("side")))
+
+    return F.concat(beside(-1), beside(0), beside(1))
+
+
 def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of `similarity` or more.
@@ -373,17 +413,15 @@ def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     # one document stands for each set; the tile counts of a group follow from its size
     chosen = (described.join(broadcast_if_small(groups), "node").where("id is not null")
               .groupBy("component", "node").agg(F.min("id").alias("chosen_id"), F.max("size").alias("size")))
-    tiles = chosen.groupBy("component").agg(F.greatest(
-        F.ceil(F.count("*") / TILE_DOCS), F.ceil(F.sum("size") / TILE_NGRAMS)).cast("int").alias("tiles"))
-    chosen = materialize(chosen.join(tiles, "component").select(
-        "chosen_id", "node", "component", "tiles", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int").alias("tile")))
+    chosen = materialize(chosen.join(_tiles(chosen, similarity), "component")
+                         .withColumn("band", F.when(F.size("tiles") > 1, _size_band(similarity)).otherwise(F.element_at(F.map_keys("tiles"), 1)))
+                         .select("chosen_id", "node", "component", _units().alias("units")))
     sets = (docs.join(broadcast_if_small(chosen), F.col("id") == F.col("chosen_id"))
-            .select("text", "node", "component", "tiles", "tile")
-            .mapInArrow(_sets(n), "node long, component long, tiles int, tile int, members binary"))
+            .select("text", "node", "component", "units")
+            .mapInArrow(_sets(n), "node long, component long, units array<struct<first:string,second:string,side:boolean>>, members binary"))
     unit = ["component", "first", "second"]
-    linked = (sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-              .select("component", F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second"),
-                      "node", (F.col("tile") > F.col("other")).alias("side"), "members")
+    linked = (sets.withColumn("unit", F.explode("units"))
+              .select("component", "unit.first", "unit.second", "node", "unit.side", "members")
               .repartition(*unit).sortWithinPartitions(*unit).mapInArrow(_compare(ratio), "a long, b long"))
     similar = materialize(connected_components(linked, "a", "b"))
 

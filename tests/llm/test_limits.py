@@ -100,3 +100,20 @@ def test_columns_named_like_results_do_no_harm(spark):
     labelled = docs.select("doc_id", "text", (F.col("doc_id") % 2).cast("int").alias("label"))
     assert {type(r.score) for r in quality.score_quality(docs, labelled).collect()} == {float}
     assert {type(r.taken) for r in mixing.mix_sources(docs, mixing.cycled_weights(docs)).collect()} == {int}
+
+
+def test_groups_of_many_tiles_lose_no_link(spark, monkeypatch):
+    """One group of near copies whose sizes grow step by step, compared in tiles of three documents."""
+    monkeypatch.setattr(jaccard, "TILE_DOCS", 3)
+    words = [f"w{i}" for i in range(400)]
+    texts = [" ".join(words[:20 + i * (20 + i) // 14]) for i in range(60)] + [" ".join(words[200:260 + i]) for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(t.split()) for t in texts]
+    group = list(range(len(texts)))
+    for _ in texts:
+        for a in range(len(texts)):
+            for b in range(a):
+                if len(sets[a] & sets[b]) * 10 >= 8 * len(sets[a] | sets[b]):
+                    group[a] = group[b] = min(group[a], group[b])
+    got = {r.doc_id: r.component_id for r in jaccard.jaccard_groups(docs, n=1, similarity=0.8).collect()}
+    assert got == dict(enumerate(group)) and len(set(group)) > 1
