@@ -12,9 +12,11 @@ Documents therefore only need comparing if they share such a segment key.
    unrelated documents together; a set with too few others is indexed by all its members too.
 2. Documents that share a key are linked to the smallest one that has it; the components of those
    links are the candidate groups.  Every truly similar pair lies within one group.
-3. Groups are cut into tiles of bounded size, each with sets of about one size.  Each pair of tiles
-   whose sizes allow similar sets is compared exactly, and only
-   as many links as connect the similar documents are returned, never all pairs.
+3. Groups are cut into tiles of bounded size, each with sets of about one size, and each pair of
+   tiles whose sizes allow similar sets is compared.  Only as many links as connect the documents
+   are returned, never all pairs.  Groups beyond one tile are first compared by sketches, which
+   bound the similarity from above at a thirtieth of the bytes and split the group wherever no
+   two sets can be similar.  What stays together is compared exactly.
 
 Equal sets are one node from the first step on, so copies cost nothing after it.
 """
@@ -35,7 +37,9 @@ from salesmart.llm.components import connected_components
 from salesmart.operators.materialize import materialize
 
 #: Bounds of a tile: documents, and n-grams over all its documents (8 bytes each).
-TILE_DOCS, TILE_NGRAMS = 128, 262_144
+TILE_DOCS, TILE_NGRAMS = 512, 1_048_576
+#: The same for tiles of sketches, which take at most half a byte per n-gram.
+SKETCH_DOCS, SKETCH_NGRAMS = 1024, 8_388_608
 #: Cost model: the chance that an unrelated document shares an n-gram with this one, and how many
 #: emitted keys a document that shares a key by chance is worth.
 SHARED, CANDIDATE_COST = 0.35, 20.0
@@ -210,14 +214,29 @@ def _node(members: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(members.tobytes()) - (1 << 63) if len(members) else None
 
 
+def sketch(members: np.ndarray) -> bytes:
+    """How many of the sorted hashes fall into each of a power of two of ranges, a byte each.
+
+    A range holds two to four hashes on average.  Two sets share at most as many members in a range
+    as the smaller count there.
+    """
+    bits = max(3, (len(members) // 2).bit_length() - 1)
+    while True:
+        counts = np.bincount((members >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+        if counts.max() < 256:
+            return counts.astype(np.uint8).tobytes()
+        bits += 1
+
+
 def _describe(n: int):
-    """Per document: id, checksum of its text, size of its set, and the set's identity."""
+    """Per document: id, checksum of its text, size, identity and sketch of its set."""
     def run(batches):
         for batch in batches:
             sets = ngram_sets(batch.column(1).to_pylist(), n)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64())],
-                ["id", "text_hash", "size", "node"])
+                [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64()),
+                 pa.array([sketch(s) if len(s) else None for s in sets], pa.binary())],
+                ["id", "text_hash", "size", "node", "sketch"])
     return run
 
 
@@ -300,42 +319,73 @@ def similar_links(sets: list[np.ndarray], similarity: Fraction, split: int | Non
         dense = np.zeros((len(sets), width), np.float32)
         dense[row[a:b], column[a:b] - first] = 1
         common += dense[:end] @ dense[start:].T
-    common = common.astype(np.int64)
-    union = sizes[:end, None] + sizes[None, start:] - common
-    left, right = np.nonzero(common * similarity.denominator >= union * similarity.numerator)
-    parent = list(range(len(sets)))
+    return _connecting(_reaches(common.astype(np.int64), sizes[:end, None] + sizes[None, start:], similarity), start)
+
 
-    def root(i):
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
+def _reaches(common: np.ndarray, sizes: np.ndarray, similarity: Fraction) -> np.ndarray:
+    """Whether sets of `sizes` members together, `common` of them shared, are similar."""
+    return common * similarity.denominator >= (sizes - common) * similarity.numerator
 
+
+def _connecting(similar: np.ndarray, start: int) -> list[tuple[int, int]]:
+    """Links (i, j) that connect what a matrix of rows 0.. and columns start.. marks as similar."""
+    group = np.arange(max(len(similar), start + similar.shape[1]))
     links = []
-    for i, j in zip(left.tolist(), (right + start).tolist(), strict=True):
-        if i != j and (a := root(i)) != (b := root(j)):
-            parent[a] = b
-            links.append((i, j))
+    for i, row in enumerate(similar):
+        near = np.flatnonzero(row) + start
+        others, at = np.unique(group[near], return_index=True)
+        for other, j in zip(others.tolist(), near[at].tolist(), strict=True):
+            if other != group[i]:
+                links.append((i, j))
+                group[group == other] = group[i]
     return links
 
 
-def _compare(similarity: Fraction):
+def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, similarity: Fraction,
+                   split: int | None = None) -> list[tuple[int, int]]:
+    """Links that connect all sets that can be similar by their sketches; `split` as in similar_links.
+
+    A pair is compared at the coarser of its two sketches.
+    """
+    end = len(sketches) if split is None else split
+    start = 0 if split is None else split
+    ranges = np.array([len(s) for s in sketches])
+    common = np.zeros((end, len(sketches) - start), np.int64)
+    for count in np.unique(ranges).tolist():
+        finer = np.flatnonzero(ranges >= count)
+        folded = np.stack([sketches[i].reshape(count, -1).sum(1, dtype=np.uint16) for i in finer])
+        left, right = finer[finer < end], finer[finer >= start]
+        rows, columns = folded[:len(left)], folded[len(folded) - len(right):]
+        for i, own in zip(finer.tolist(), folded, strict=True):
+            if ranges[i] == count and i < end:
+                common[i, right - start] = np.minimum(columns, own).sum(1, dtype=np.int32)
+            if ranges[i] == count and i >= start and split is not None:
+                common[left, i - start] = np.minimum(rows, own).sum(1, dtype=np.int32)
+    return _connecting(_reaches(common, sizes[:end, None] + sizes[None, start:], similarity), start)
+
+
+def _compare(similarity: Fraction, by_sketch: bool = False):
     """Compare the documents of each unit (group, tile, tile); a unit's rows follow one another."""
     def links(rows):
         rows.sort(key=lambda r: r[1])
-        ones = sum(not side for _, side, _ in rows)
-        found = similar_links([s for _, _, s in rows], similarity, ones if ones < len(rows) else None)
+        ones = sum(not side for _, side, _, _ in rows)
+        split = ones if ones < len(rows) else None
+        if by_sketch:
+            found = possible_links([np.frombuffer(s, np.uint8) for *_, s in rows], np.array([r[2] for r in rows]), similarity, split)
+        else:
+            found = similar_links([np.frombuffer(s, np.uint64) for *_, s in rows], similarity, split)
         return [(rows[i][0], rows[j][0]) for i, j in found]
 
     def run(batches):
         unit, held = None, []
         for batch in batches:
             out = []
-            for *at, node, side, members in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for *at, node, side, size, members in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if at != unit:
                     if len(held) > 1:
                         out += links(held)
                     unit, held = at, []
-                held.append((node, side, np.frombuffer(members, np.uint64)))
+                held.append((node, side, size, members))
             yield _pairs(out)
         if len(held) > 1:
             yield _pairs(links(held))
@@ -351,15 +401,15 @@ def _size_band(similarity: float) -> Column:
     return F.floor(F.log("size") / (-np.log(similarity) * 1.001)).cast("int")
 
 
-def _tiles(chosen: DataFrame, similarity: float) -> DataFrame:
+def _tiles(chosen: DataFrame, similarity: float, most_docs: int, most_ngrams: int) -> DataFrame:
     """(component, tiles): the number of tiles of each size band of a group.
 
     A group that fits one tile has a single band, whatever its sizes.
     """
-    tiles = F.greatest(F.ceil(F.count("*") / TILE_DOCS), F.ceil(F.sum("size") / TILE_NGRAMS)).cast("int")
+    tiles = F.greatest(F.ceil(F.count("*") / most_docs), F.ceil(F.sum("size") / most_ngrams)).cast("int")
     bands = (chosen.withColumn("band", _size_band(similarity)).groupBy("component", "band")
              .agg(tiles.alias("tiles"), F.count("*").alias("docs"), F.sum("size").alias("ngrams")))
-    whole = (F.sum("docs") <= TILE_DOCS) & (F.sum("ngrams") <= TILE_NGRAMS)
+    whole = (F.sum("docs") <= most_docs) & (F.sum("ngrams") <= most_ngrams)
     every = F.map_from_entries(F.collect_list(F.struct("band", "tiles")))
     return bands.groupBy("component").agg(F.when(whole, F.create_map(F.lit(0), F.lit(1))).otherwise(every).alias("tiles"))
 
@@ -385,6 +435,35 @@ def _units() -> Column:
     return F.concat(beside(-1), beside(0), beside(1))
 
 
+def _dealt(chosen: DataFrame, similarity: float, most_docs: int, most_ngrams: int) -> DataFrame:
+    """Add to each document the units in which it is compared, for tiles within the given bounds."""
+    band = F.when(F.size("tiles") > 1, _size_band(similarity)).otherwise(F.element_at(F.map_keys("tiles"), 1))
+    return (chosen.join(_tiles(chosen, similarity, most_docs, most_ngrams), "component").withColumn("band", band)
+            .withColumn("units", _units()).drop("tiles", "band"))
+
+
+def _links(dealt: DataFrame, members: str, similarity: Fraction) -> DataFrame:
+    """Compare the documents of each unit by the column `members`: sets, or their sketches."""
+    unit = ["component", "first", "second"]
+    return (dealt.withColumn("unit", F.explode("units"))
+            .select("component", "unit.first", "unit.second", "node", "unit.side", "size", members)
+            .repartition(*unit).sortWithinPartitions(*unit)
+            .mapInArrow(_compare(similarity, members == "sketch"), "a long, b long"))
+
+
+def _split_by_sketch(chosen: DataFrame, similarity: Fraction) -> DataFrame:
+    """Split each group beyond one tile into the components of its possible links."""
+    large = broadcast_if_small(materialize(
+        chosen.groupBy("component").agg(F.count("*").alias("docs"), F.sum("size").alias("ngrams"))
+        .where((F.col("docs") > TILE_DOCS) | (F.col("ngrams") > TILE_NGRAMS)).select("component")))
+    crowded = chosen.join(large, "component", "left_semi")
+    possible = _links(_dealt(crowded, float(similarity), SKETCH_DOCS, SKETCH_NGRAMS), "sketch", similarity)
+    parts = materialize(connected_components(possible, "a", "b"))
+    return (chosen.join(large, "component", "left_anti")
+            .unionByName(crowded.drop("component").join(broadcast_if_small(parts), "node"))
+            .select("component", "node", "chosen_id", "size"))
+
+
 def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Group documents whose sets of word n-grams have a Jaccard similarity of `similarity` or more.
@@ -402,7 +481,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     ratio = Fraction(str(similarity))
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     described = materialize(docs.withColumn("text_hash", F.xxhash64("text"))
-                            .mapInArrow(_describe(n), "id long, text_hash long, size long, node long"))
+                            .mapInArrow(_describe(n), "id long, text_hash long, size long, node long, sketch binary"))
 
     widespread = docs.sparkSession.sparkContext.broadcast(widespread_ngrams(docs, n))
     keys = docs.select("text").mapInArrow(_keys(n, ratio, widespread), "node long, key long")
@@ -410,19 +489,15 @@ def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
     shared = keys.withColumn("least", least).where("node > least").select("node", "least").distinct()
     groups = materialize(connected_components(shared, "node", "least"))
 
-    # one document stands for each set; the tile counts of a group follow from its size
-    chosen = (described.join(broadcast_if_small(groups), "node").where("id is not null")
-              .groupBy("component", "node").agg(F.min("id").alias("chosen_id"), F.max("size").alias("size")))
-    chosen = materialize(chosen.join(_tiles(chosen, similarity), "component")
-                         .withColumn("band", F.when(F.size("tiles") > 1, _size_band(similarity)).otherwise(F.element_at(F.map_keys("tiles"), 1)))
-                         .select("chosen_id", "node", "component", _units().alias("units")))
+    # one document stands for each set
+    chosen = materialize(described.join(broadcast_if_small(groups), "node").where("id is not null")
+                         .groupBy("component", "node").agg(F.min(F.struct("id", "size", "sketch")).alias("one"))
+                         .select("component", "node", F.col("one.id").alias("chosen_id"), "one.size", "one.sketch"))
+    chosen = materialize(_dealt(materialize(_split_by_sketch(chosen, ratio)), similarity, TILE_DOCS, TILE_NGRAMS))
     sets = (docs.join(broadcast_if_small(chosen), F.col("id") == F.col("chosen_id"))
-            .select("text", "node", "component", "units")
-            .mapInArrow(_sets(n), "node long, component long, units array<struct<first:string,second:string,side:boolean>>, members binary"))
-    unit = ["component", "first", "second"]
-    linked = (sets.withColumn("unit", F.explode("units"))
-              .select("component", "unit.first", "unit.second", "node", "unit.side", "members")
-              .repartition(*unit).sortWithinPartitions(*unit).mapInArrow(_compare(ratio), "a long, b long"))
+            .select("text", "node", "component", "size", "units")
+            .mapInArrow(_sets(n), "node long, component long, size long, units array<struct<first:string,second:string,side:boolean>>, members binary"))
+    linked = _links(sets, "members", ratio)
     similar = materialize(connected_components(linked, "a", "b"))
 
     # the smallest id of each set, then of each group of sets, then back to the documents

@@ -102,9 +102,34 @@ def test_columns_named_like_results_do_no_harm(spark):
     assert {type(r.taken) for r in mixing.mix_sources(docs, mixing.cycled_weights(docs)).collect()} == {int}
 
 
+@pytest.mark.parametrize("split", [None, 37])
+def test_sketches_keep_similar_sets_together_and_part_others(split):
+    rng = np.random.default_rng(5)
+    sets = []
+    for size in rng.integers(30, 3000, 40):
+        members = rng.integers(0, 1 << 63, size).astype(np.uint64) * np.uint64(2)
+        sets += [np.sort(members), np.sort(members[size // 12:]), np.sort(members[:size - size // 9])]
+    sets = [sets[i] for i in rng.permutation(len(sets))]
+    sizes = np.array([len(s) for s in sets])
+
+    def groups(links):
+        group = list(range(len(sets)))
+        for i, j in links:
+            group = [group[i] if g == group[j] else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == each) for each in group}
+
+    similar = [(i, j) for i in range(len(sets)) for j in range(i) if (split is None or j < split <= i)
+               and 5 * len(np.intersect1d(sets[i], sets[j])) >= 4 * len(np.union1d(sets[i], sets[j]))]
+    ratio = Fraction("0.8")
+    assert groups(jaccard.similar_links(sets, ratio, split)) == groups(similar)
+    possible = jaccard.possible_links([np.frombuffer(jaccard.sketch(s), np.uint8) for s in sets], sizes, ratio, split)
+    assert groups(possible) == groups(similar)
+
+
 def test_groups_of_many_tiles_lose_no_link(spark, monkeypatch):
     """One group of near copies whose sizes grow step by step, compared in tiles of three documents."""
     monkeypatch.setattr(jaccard, "TILE_DOCS", 3)
+    monkeypatch.setattr(jaccard, "SKETCH_DOCS", 4)
     words = [f"w{i}" for i in range(400)]
     texts = [" ".join(words[:20 + i * (20 + i) // 14]) for i in range(60)] + [" ".join(words[200:260 + i]) for i in range(8)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
