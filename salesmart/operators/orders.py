@@ -45,13 +45,13 @@ def distinct_lines(order_line: DataFrame, columns: Sequence[str] | None = None,
                    cluster_by_order: bool = False) -> DataFrame:
     """One row per line_id, with the given columns.
 
-    The de-duplication is an aggregate with a map-side partial step, so even a
-    line resent a huge number of times collapses to one row per task before
-    the shuffle.  Copies share their order_id, so with cluster_by_order the key
-    is (order_id, line_id) and order_id is always kept.
+    By itself the de-duplication is an aggregate with a map-side partial step.  With
+    cluster_by_order the lines are first dealt by order_id, which is then always kept: the
+    de-duplication and the joins and aggregates on order_id that follow share that one shuffle.
+    Copies of a line meet in one task there, which folds them into one row as it reads them.
     """
     cols = list(dict.fromkeys(["line_id", *(columns or order_line.columns)]))
     if cluster_by_order:
         cols = list(dict.fromkeys(["order_id", *cols]))
-        return order_line.select(*cols).dropDuplicates(["order_id", "line_id"])
+        return order_line.select(*cols).repartition("order_id").dropDuplicates(["order_id", "line_id"])
     return order_line.select(*cols).dropDuplicates(["line_id"])

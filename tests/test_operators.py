@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions import customer_code, date_key, full_name, pct, rounded_ratio
 from salesmart.functions.text import _fold
-from salesmart.operators import cumulative_sum, latest_revisions, rank_within, surrogate_keys, top_n_per_group
+from salesmart.operators import cumulative_sum, distinct_lines, latest_revisions, rank_within, surrogate_keys, top_n_per_group
 from salesmart.plans import analyses
 from salesmart.sources import Sources
 
@@ -186,3 +186,11 @@ def test_rank_groups_and_share_of_total(spark):
     assert [(r.g, r.s) for r in top] == [("a", 9), ("b", 7)]
     shares = share_of_total(df.groupBy("g").agg(F.sum("v").alias("s")), "s").collect()
     assert {r._total for r in shares} == {17}
+
+
+def test_a_line_resent_very_often_counts_once(spark):
+    rows = [(7, 1, 5)] * 20_000 + [(i, i // 3, i) for i in range(100, 400)] * 2
+    lines = spark.createDataFrame(rows, "line_id long, order_id long, order_qty int")
+    for together in (False, True):
+        got = distinct_lines(lines, ["order_id", "order_qty"], cluster_by_order=together)
+        assert sorted(map(tuple, got.select("line_id", "order_id", "order_qty").collect())) == sorted(set(rows))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 import os
+import re
 
 import pytest
 
@@ -33,3 +34,20 @@ def test_plan_has_no_cross_product(spark, fn):
     assert "BroadcastNestedLoopJoin" not in plan
     if fn.__name__ not in PYTHON_ALLOWED:
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("fn", [analyses.best_year, model.fact_sales, customers.customer_summary])
+def test_order_lines_are_shuffled_once(spark, fn):
+    """De-duplication and the join to the orders share one exchange of the lines."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fn(Sources(spark, folder))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\), (\w+)", plan)
+    lines = [keys for keys, why in exchanges if why == "REPARTITION_BY_COL"]
+    assert len(lines) == 1 and lines[0].startswith("order_id#")
+    assert [keys for keys, _ in exchanges].count(lines[0]) == 1
+    assert not any("line_id#" in keys for keys, _ in exchanges)
