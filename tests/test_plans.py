@@ -51,3 +51,18 @@ def test_order_lines_are_shuffled_once(spark, fn):
     assert len(lines) == 1 and lines[0].startswith("order_id#")
     assert [keys for keys, _ in exchanges].count(lines[0]) == 1
     assert not any("line_id#" in keys for keys, _ in exchanges)
+
+
+@pytest.mark.parametrize("fn", [
+    model.fact_sales,
+])
+def test_no_task_holds_order_lines_in_hash_tables(spark, fn):
+    """Copies of lines are found by sorting, and a line that needs one cost or price stays one row."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fn(Sources(spark, folder))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "line_id#" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*line_id#", plan)
