@@ -55,6 +55,7 @@ def test_order_lines_are_shuffled_once(spark, fn):
 
 @pytest.mark.parametrize("fn", [
     model.fact_sales,
+    model.fact_sales_historical_cost,
 ])
 def test_no_task_holds_order_lines_in_hash_tables(spark, fn):
     """Copies of lines are found by sorting, and a line that needs one cost or price stays one row."""
