@@ -31,18 +31,36 @@ def versions_in_force(df: DataFrame, versions: DataFrame, at: str, key: str = "p
                                 out=f"{prefix}cost").withColumnRenamed(f"{prefix}cost_start", f"{prefix}start")
 
 
-def with_cost_versions(products: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add each product's cost versions as one array, latest start first (NULL without any).
+def with_versions(products: DataFrame, versions: DataFrame, value: str, out: str) -> DataFrame:
+    """Add each product's versions of `value` as the array `out`, latest start first, then the higher value.
 
-    A line that needs a single cost then stays one row; see cost_at.
+    A line that needs a single value, or the number of versions in force, then stays one row; see
+    value_at and count_at.  The array is NULL for a product without versions.
     """
     listed = versions.groupBy("product_id").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("start_date").alias("start"), F.col("end_date").alias("end"), F.col("standard_cost").alias("cost"))), asc=False)
-        .alias("cost_versions"))
+        F.col("start_date").alias("start"), F.col(value).alias("value"), F.col("end_date").alias("end"))), asc=False).alias(out))
     return products.join(listed, "product_id", "left")
 
 
+def with_cost_versions(products: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add each product's cost versions as the array `cost_versions`; see cost_at."""
+    return with_versions(products, versions, "standard_cost", "cost_versions")
+
+
+def _in_force(versions: str, at: str) -> Column:
+    return F.filter(versions, lambda v: (v["start"] <= F.col(at)) & (v["end"].isNull() | (F.col(at) <= v["end"])))
+
+
+def value_at(versions: str, at: str, fallback: str) -> Column:
+    """The value in force at `at`: of several versions the first in the array, of none `fallback`."""
+    return F.coalesce(F.get(_in_force(versions, at), F.lit(0))["value"], fallback)
+
+
+def count_at(versions: str, at: str) -> Column:
+    """How many versions are in force at `at`."""
+    return F.coalesce(F.array_size(_in_force(versions, at)), F.lit(0))
+
+
 def cost_at(at: str, fallback: str = "standard_cost") -> Column:
     """The cost in force at `at` from `cost_versions`: of several versions the latest start, of none `fallback`."""
-    in_force = F.filter("cost_versions", lambda v: (v["start"] <= F.col(at)) & (v["end"].isNull() | (F.col(at) <= v["end"])))
-    return F.coalesce(F.get(in_force, F.lit(0))["cost"], fallback)
+    return value_at("cost_versions", at, fallback)

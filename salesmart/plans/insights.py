@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import pct, round_half_up
 from salesmart.functions.dates import month_start
-from salesmart.operators import attach_geography, point_in_time_lookup, versions_in_force
+from salesmart.operators import attach_geography, cost_at, point_in_time_lookup, versions_in_force
 from salesmart.operators.history import distinct_versions
 from salesmart.plans import sqltext as q
-from salesmart.plans.base import products, query, sales_lines
+from salesmart.plans.base import costed_products, products, query, sales_lines
 from salesmart.sources import Sources
 
 
@@ -102,18 +102,13 @@ def customer_lifetime_value(src: Sources) -> DataFrame:
     Each line is costed once, at the cost version in force on its order date
     (latest start when several are), else at the product's current cost.
     """
-    lines = (sales_lines(src, ["product_id", "order_qty", "line_total"], ["customer_id", "order_date"])
-             .join(products(src, ["standard_cost"]), "product_id"))
-    costed = versions_in_force(lines, distinct_versions(src.lookup("cost_history")), at="order_date")
-    per_line = (costed.groupBy("order_id", "line_id")
-                .agg(F.first("customer_id").alias("customer_id"), F.first("order_date").alias("order_date"),
-                     F.first("line_total").alias("line_total"),
-                     (F.first("order_qty") * F.coalesce(F.max_by("version_cost", "version_start"),
-                                                        F.first("standard_cost"))).alias("cost")))
-    g = per_line.groupBy("customer_id").agg(
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct(month_start("order_date")).alias("months_active"),
-        F.sum("line_total").alias("sales"), F.sum("cost").alias("cost"))
+    costed = (sales_lines(src, ["product_id", "order_qty", "line_total"], ["customer_id", "order_date"])
+              .join(costed_products(src), "product_id"))
+    per_order = costed.groupBy("order_id", "customer_id", month_start("order_date").alias("month")).agg(
+        F.sum("line_total").alias("sales"), F.sum(F.col("order_qty") * cost_at("order_date")).alias("cost"))
+    g = per_order.groupBy("customer_id").agg(
+        F.count("order_id").alias("orders"), F.countDistinct("month").alias("months_active"),
+        F.sum("sales").alias("sales"), F.sum("cost").alias("cost"))
     profit = F.col("sales") - F.col("cost")
     return g.select("customer_id", "orders", F.col("months_active").cast("long"),
                     round_half_up("sales").alias("sales"), round_half_up("cost").alias("cost"),

@@ -55,6 +55,7 @@ def test_order_lines_are_shuffled_once(spark, fn):
 
 @pytest.mark.parametrize("fn", [
     model.fact_sales,
+    insights.customer_lifetime_value,
     model.fact_sales_historical_cost,
 ])
 def test_no_task_holds_order_lines_in_hash_tables(spark, fn):
