@@ -13,11 +13,11 @@ from pyspark.sql import types as T
 
 from salesmart.functions import pct, round_half_up
 from salesmart.functions.text import name_key
-from salesmart.operators import latest_revisions, versions_in_force
-from salesmart.operators.history import distinct_versions
+from salesmart.operators import cost_at, distinct_versions, latest_revisions
+from salesmart.operators.history import count_at
 from salesmart.operators.orders import ORDER_COLUMNS, distinct_lines
 from salesmart.plans import sqltext as q
-from salesmart.plans.base import products, query
+from salesmart.plans.base import costed_products, products, query
 from salesmart.sources import Sources
 
 LINE_REASONS = ("orphan_order", "unknown_product", "bad_quantity", "bad_total")
@@ -212,20 +212,17 @@ FROM ch a JOIN ch b ON a.product_id = b.product_id AND a.start_date < b.start_da
 """
 
 
-def _line_versions(src: Sources) -> DataFrame:
-    """Distinct lines with order date and product, once per cost version in force (or once with none)."""
-    lines = (distinct_lines(src.order_line, ["order_id", "product_id", "order_qty", "line_total"],
-                            cluster_by_order=True)
-             .join(latest_revisions(src.order_header, ["order_id", "order_date"]), "order_id")
-             .join(products(src, ["standard_cost"]), "product_id"))
-    return versions_in_force(lines, distinct_versions(src.lookup("cost_history")), at="order_date")
+def _costed_lines(src: Sources) -> DataFrame:
+    """Distinct lines with order date, product and the array of its product's cost versions."""
+    lines = distinct_lines(src.order_line, ["order_id", "product_id", "order_qty", "line_total"], cluster_by_order=True)
+    return (lines.join(latest_revisions(src.order_header, ["order_id", "order_date"]), "order_id")
+            .join(costed_products(src), "product_id"))
 
 
 @query
 def cost_coverage_by_product(src: Sources) -> DataFrame:
     """Per sold product: lines with exactly one, several or no cost version in force on the order date."""
-    per_line = (_line_versions(src).groupBy("order_id", "line_id", "product_id")
-                .agg(F.count("version_start").alias("k")))
+    per_line = _costed_lines(src).select("product_id", count_at("cost_versions", "order_date").alias("k"))
     g = per_line.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count(F.when(F.col("k") == 1, 1)).alias("single_lines"),
         F.count(F.when(F.col("k") >= 2, 1)).alias("multi_lines"),
@@ -251,13 +248,8 @@ FROM k GROUP BY 1
 @query
 def below_cost_lines(src: Sources) -> DataFrame:
     """Lines sold for less than quantity × the cost in force on the order date (latest start wins)."""
-    picked = (_line_versions(src).groupBy("order_id", "line_id")
-              .agg(F.first("product_id").alias("product_id"), F.first("order_date").alias("order_date"),
-                   F.first("line_total").alias("line_total"), F.first("order_qty").alias("order_qty"),
-                   F.first("standard_cost").alias("standard_cost"),
-                   F.max_by("version_cost", "version_start").alias("version_cost")))
-    line_cost = (F.col("order_qty") * F.coalesce("version_cost", "standard_cost")).cast(T.DecimalType(30, 4))
-    return (picked.withColumn("line_cost", line_cost).where(F.col("line_total") < F.col("line_cost"))
+    line_cost = (F.col("order_qty") * cost_at("order_date")).cast(T.DecimalType(30, 4))
+    return (_costed_lines(src).withColumn("line_cost", line_cost).where(F.col("line_total") < F.col("line_cost"))
             .select("line_id", "order_id", "product_id", "order_date", "line_total", "line_cost"))
 
 
@@ -343,14 +335,11 @@ def cost_history_gaps(src: Sources) -> DataFrame:
     (between versions).  These lines fall back to the current cost in the margin
     queries.  Columns: product_id, and lines and sales (rounded once) per class.
     """
-    per_line = (_line_versions(src).groupBy("order_id", "line_id")
-                .agg(F.first("product_id").alias("product_id"), F.first("order_date").alias("order_date"),
-                     F.first("line_total").alias("line_total"), F.count("version_start").alias("k")))
     versions = distinct_versions(src.lookup("cost_history"))
     span = versions.groupBy("product_id").agg(
         F.min("start_date").alias("first_start"),
         F.when(F.count(F.when(F.col("end_date").isNull(), 1)) == 0, F.max("end_date")).alias("last_end"))
-    missed = per_line.where(F.col("k") == 0).join(span, "product_id")
+    missed = _costed_lines(src).where(count_at("cost_versions", "order_date") == 0).join(span, "product_id")
     where = (F.when(F.col("order_date") < F.col("first_start"), "before_first")
              .when(F.col("last_end").isNotNull() & (F.col("order_date") > F.col("last_end")), "after_last")
              .otherwise("gap"))
