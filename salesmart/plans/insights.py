@@ -136,16 +136,11 @@ def margin_by_channel_month(src: Sources) -> DataFrame:
     Each line is costed once, at the cost version in force on its order date
     (latest start when several are), else at the product's current cost.
     """
-    lines = (sales_lines(src, ["product_id", "order_qty", "line_total"], ["order_date", "online_order_flag"])
-             .join(products(src, ["standard_cost"]), "product_id"))
-    costed = versions_in_force(lines, distinct_versions(src.lookup("cost_history")), at="order_date")
-    per_line = (costed.groupBy("order_id", "line_id")
-                .agg(F.first("order_date").alias("order_date"), F.first("online_order_flag").alias("is_online"),
-                     F.first("line_total").alias("line_total"),
-                     (F.first("order_qty") * F.coalesce(F.max_by("version_cost", "version_start"),
-                                                        F.first("standard_cost"))).alias("cost")))
-    g = per_line.groupBy(F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month"),
-                         "is_online").agg(F.sum("line_total").alias("sales"), F.sum("cost").alias("cost"))
+    costed = (sales_lines(src, ["product_id", "order_qty", "line_total"], ["order_date", "online_order_flag"])
+              .join(costed_products(src), "product_id"))
+    g = costed.groupBy(F.year("order_date").cast("int").alias("year"), F.month("order_date").cast("int").alias("month"),
+                       F.col("online_order_flag").alias("is_online")).agg(
+        F.sum("line_total").alias("sales"), F.sum(F.col("order_qty") * cost_at("order_date")).alias("cost"))
     profit = F.col("sales") - F.col("cost")
     return g.select("year", "month", "is_online", round_half_up("sales").alias("sales"),
                     round_half_up("cost").alias("cost"), round_half_up(profit).alias("profit"),

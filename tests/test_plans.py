@@ -55,6 +55,7 @@ def test_order_lines_are_shuffled_once(spark, fn):
 
 @pytest.mark.parametrize("fn", [
     model.fact_sales,
+    insights.margin_by_channel_month,
     quality.below_cost_lines,
     insights.customer_lifetime_value,
     model.fact_sales_historical_cost,
