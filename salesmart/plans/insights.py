@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import pct, round_half_up
 from salesmart.functions.dates import month_start
-from salesmart.operators import attach_geography, cost_at, point_in_time_lookup, versions_in_force
-from salesmart.operators.history import distinct_versions
+from salesmart.operators import attach_geography, cost_at
+from salesmart.operators.history import value_at, with_versions
 from salesmart.plans import sqltext as q
 from salesmart.plans.base import costed_products, products, query, sales_lines
 from salesmart.sources import Sources
@@ -25,19 +25,12 @@ def price_realisation_by_product(src: Sources) -> DataFrame:
     else the product's current list price.  realisation_pct = 100 × sales /
     Σ order_qty × list price, NULL when that is 0.
     """
-    lines = (sales_lines(src, ["product_id", "order_qty", "line_total"], ["order_date"])
-             .join(products(src, ["list_price"]), "product_id"))
-    prices = src.lookup("price_history").where(F.col("start_date").isNotNull()).select(
-        "product_id", "start_date", "end_date", F.col("list_price").alias("version_price"))
-    matched = point_in_time_lookup(lines, prices, "product_id", "order_date", "start_date", "end_date",
-                                   "version_price", out="price")
-    picked = (matched.groupBy("order_id", "line_id")
-              .agg(F.first("product_id").alias("product_id"), F.first("order_date").alias("order_date"),
-                   F.first("order_qty").alias("order_qty"), F.first("line_total").alias("line_total"),
-                   F.first("list_price").alias("list_price"),
-                   F.max_by("price", F.struct("price_start", "price")).alias("price")))
-    unit_list = F.coalesce("price", "list_price")
-    g = picked.groupBy("product_id", F.year("order_date").cast("int").alias("year"),
+    prices = src.lookup("price_history").where(F.col("start_date").isNotNull()).withColumnRenamed("list_price", "version_price")
+    catalogue = with_versions(products(src, ["list_price"]).dropDuplicates(["product_id"]), prices, "version_price", "price_versions")
+    priced = (sales_lines(src, ["product_id", "order_qty", "line_total"], ["order_date"])
+              .join(F.broadcast(catalogue) if src.is_small("product") else catalogue, "product_id"))
+    unit_list = value_at("price_versions", "order_date", "list_price")
+    g = priced.groupBy("product_id", F.year("order_date").cast("int").alias("year"),
                        F.month("order_date").cast("int").alias("month")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("order_qty").cast("long").alias("units"),
         F.sum("line_total").alias("sales"), F.sum(F.col("order_qty") * unit_list).alias("list_value"))

@@ -55,6 +55,7 @@ def test_order_lines_are_shuffled_once(spark, fn):
 
 @pytest.mark.parametrize("fn", [
     model.fact_sales,
+    insights.price_realisation_by_product,
     quality.cost_history_gaps,
     insights.margin_by_channel_month,
     quality.below_cost_lines,
