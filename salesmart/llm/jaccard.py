@@ -10,13 +10,14 @@ Documents therefore only need comparing if they share such a segment key.
    of segment keys.  How many segments carry one-deletion neighbourhoods is chosen by cost.
    N-grams of widespread passages are left out of the segments, since their keys would bring
    unrelated documents together; a set with too few others is indexed by all its members too.
-2. Documents that share a key are linked to the smallest one that has it; the components of those
-   links are the candidate groups.  Every truly similar pair lies within one group.
+2. Documents that share a key meet in its bucket.  They are compared there by sketches, which bound
+   the similarity from above at a thirtieth of the bytes: first each with the smallest one of the
+   bucket, then, only where that leaves some apart, all with each other.  The components of the
+   pairs that can be similar are the candidate groups.  Every truly similar pair lies within one
+   group, and unrelated documents with a passage in common don't chain groups together.
 3. Groups are cut into tiles of bounded size, each with sets of about one size, and each pair of
-   tiles whose sizes allow similar sets is compared.  Only as many links as connect the documents
-   are returned, never all pairs.  Groups beyond one tile are first compared by sketches, which
-   bound the similarity from above at a thirtieth of the bytes and split the group wherever no
-   two sets can be similar.  What stays together is compared exactly.
+   tiles whose sizes allow similar sets is compared exactly.  Only as many links as connect the
+   documents are returned, never all pairs.
 
 Equal sets are one node from the first step on, so copies cost nothing after it.
 """
@@ -49,6 +50,8 @@ WIDE_SHARE, SLACK = 0.1, 0.4
 SAMPLE_DOCS, WIDESPREAD = 16_384, 8
 #: Words whose hashes a task remembers.
 CACHED_WORDS = 200_000
+#: Rows with texts or sets that a task turns into Python objects at once.
+ROWS = 1000
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 
@@ -228,10 +231,17 @@ def sketch(members: np.ndarray) -> bytes:
         bits += 1
 
 
+def _parts(batches):
+    """The same rows in batches of at most ROWS."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS):
+            yield batch.slice(first, ROWS)
+
+
 def _describe(n: int):
     """Per document: id, checksum of its text, size, identity and sketch of its set."""
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             sets = ngram_sets(batch.column(1).to_pylist(), n)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(map(len, sets), pa.int64()), pa.array(map(_node, sets), pa.int64()),
@@ -244,7 +254,7 @@ def _keys(n: int, similarity: Fraction, widespread):
     """(node, key) rows of each document; a set that a task has seen before is skipped."""
     def run(batches):
         seen = set()
-        for batch in batches:
+        for batch in _parts(batches):
             nodes, keys = [], []
             for members in ngram_sets(batch.column(0).to_pylist(), n):
                 node = _node(members)
@@ -252,9 +262,6 @@ def _keys(n: int, similarity: Fraction, widespread):
                     seen.add(node)
                     nodes.append(node)
                     keys.append(segment_keys(members, similarity, widespread.value).view(np.int64))
-                if len(keys) >= 1000:
-                    yield _key_rows(nodes, keys)
-                    nodes, keys = [], []
             yield _key_rows(nodes, keys)
     return run
 
@@ -272,7 +279,7 @@ def widespread_ngrams(docs: DataFrame, n: int) -> np.ndarray:
     list gives the same links.
     """
     def counts(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             sets = [m.view(np.int64) for m in ngram_sets(batch.column(0).to_pylist(), n)]
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *sets]))], ["gram"])
 
@@ -287,7 +294,7 @@ def widespread_ngrams(docs: DataFrame, n: int) -> np.ndarray:
 def _sets(n: int):
     """The n-gram sets of the chosen documents; a row whose id stands for another text is left out."""
     def run(batches):
-        for batch in batches:
+        for batch in _parts(batches):
             sets = ngram_sets(batch.column(0).to_pylist(), n)
             right = [_node(s) == node for s, node in zip(sets, batch.column(1).to_pylist(), strict=True)]
             full = pa.RecordBatch.from_arrays(
@@ -345,23 +352,33 @@ def possible_links(sketches: list[np.ndarray], sizes: np.ndarray, similarity: Fr
                    split: int | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets that can be similar by their sketches; `split` as in similar_links.
 
-    A pair is compared at the coarser of its two sketches.
+    A pair is compared at the coarser of its two sketches.  Each set is compared only with those
+    that no link has reached yet, so a group of near copies takes one comparison per set.
     """
-    end = len(sketches) if split is None else split
-    start = 0 if split is None else split
     ranges = np.array([len(s) for s in sketches])
-    common = np.zeros((end, len(sketches) - start), np.int64)
-    for count in np.unique(ranges).tolist():
-        finer = np.flatnonzero(ranges >= count)
-        folded = np.stack([sketches[i].reshape(count, -1).sum(1, dtype=np.uint16) for i in finer])
-        left, right = finer[finer < end], finer[finer >= start]
-        rows, columns = folded[:len(left)], folded[len(folded) - len(right):]
-        for i, own in zip(finer.tolist(), folded, strict=True):
-            if ranges[i] == count and i < end:
-                common[i, right - start] = np.minimum(columns, own).sum(1, dtype=np.int32)
-            if ranges[i] == count and i >= start and split is not None:
-                common[left, i - start] = np.minimum(rows, own).sum(1, dtype=np.int32)
-    return _connecting(_reaches(common, sizes[:end, None] + sizes[None, start:], similarity), start)
+    counts = np.unique(ranges).tolist()
+    finer = {c: np.flatnonzero(ranges >= c) for c in counts}
+    folded = {c: np.stack([sketches[i].reshape(c, -1).sum(1, dtype=np.uint16) for i in at]) for c, at in finer.items()}
+    second = np.arange(len(sketches)) >= (len(sketches) if split is None else split)
+    unseen, links = np.ones(len(sketches), bool), []
+    for root in range(len(sketches)):
+        reached = [root] if unseen[root] else []
+        unseen[root] = False
+        while reached:
+            i = reached.pop()
+            others = unseen if split is None else unseen & (second != second[i])
+            for count in counts[:counts.index(ranges[i]) + 1]:
+                at = finer[count]
+                rows = np.flatnonzero(others[at] & ((ranges[at] == count) | (count == ranges[i])))
+                if not len(rows):
+                    continue
+                own = folded[count][np.searchsorted(at, i)]
+                common = np.minimum(folded[count][rows], own).sum(1, dtype=np.int64)
+                near = at[rows[_reaches(common, sizes[i] + sizes[at[rows]], similarity)]]
+                unseen[near] = False
+                reached += near.tolist()
+                links += [(min(i, j), max(i, j)) for j in near.tolist()]
+    return links
 
 
 def _compare(similarity: Fraction, by_sketch: bool = False):
@@ -378,7 +395,7 @@ def _compare(similarity: Fraction, by_sketch: bool = False):
 
     def run(batches):
         unit, held = None, []
-        for batch in batches:
+        for batch in _parts(batches):
             out = []
             for *at, node, side, size, members in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if at != unit:
@@ -451,17 +468,49 @@ def _links(dealt: DataFrame, members: str, similarity: Fraction) -> DataFrame:
             .mapInArrow(_compare(similarity, members == "sketch"), "a long, b long"))
 
 
-def _split_by_sketch(chosen: DataFrame, similarity: Fraction) -> DataFrame:
-    """Split each group beyond one tile into the components of its possible links."""
-    large = broadcast_if_small(materialize(
-        chosen.groupBy("component").agg(F.count("*").alias("docs"), F.sum("size").alias("ngrams"))
-        .where((F.col("docs") > TILE_DOCS) | (F.col("ngrams") > TILE_NGRAMS)).select("component")))
-    crowded = chosen.join(large, "component", "left_semi")
-    possible = _links(_dealt(crowded, float(similarity), SKETCH_DOCS, SKETCH_NGRAMS), "sketch", similarity)
-    parts = materialize(connected_components(possible, "a", "b"))
-    return (chosen.join(large, "component", "left_anti")
-            .unionByName(crowded.drop("component").join(broadcast_if_small(parts), "node"))
-            .select("component", "node", "chosen_id", "size"))
+def _can_be_similar(similarity: Fraction):
+    """Tell for pairs of sets (node, least) whether they can be similar by their sketches."""
+    def run(batches):
+        for batch in _parts(batches):
+            node, least, sizes, sketches, least_sizes, least_sketches = (c.to_pylist() for c in batch.columns)
+            can = []
+            for *pair, size in zip(sketches, least_sketches, map(sum, zip(sizes, least_sizes, strict=True)), strict=True):
+                count = min(map(len, pair))
+                common = np.minimum(*(np.frombuffer(x, np.uint8).reshape(count, -1).sum(1) for x in pair)).sum()
+                can.append(bool(_reaches(int(common), size, similarity)))
+            yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(least, pa.int64()), pa.array(can, pa.bool_())],
+                                             ["node", "least", "can"])
+    return run
+
+
+def _buckets(keys: DataFrame) -> DataFrame:
+    """(bucket, node, least) for each set that shares a key with a smaller one, `least` being the smallest.
+
+    Keys that the same sets share are one bucket.
+    """
+    key = Window.partitionBy("key")
+    return (keys.withColumn("least", F.min("node").over(key))
+            .withColumn("bucket", F.xxhash64("least", F.sum(F.shiftright(F.xxhash64("node"), 32)).over(key)))
+            .where("node > least").select("bucket", "node", "least").distinct())
+
+
+def _candidates(buckets: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """(node, component): groups of sets that can be similar by their sketches and share a bucket.
+
+    sets: node, size and sketch of every set in a bucket.
+    """
+    sets = sets.select("node", "size", "sketch")
+    pairs = (buckets.select("node", "least").distinct().join(sets, "node")
+             .join(sets.select(F.col("node").alias("least"), F.col("size").alias("least_size"), F.col("sketch").alias("least_sketch")), "least")
+             .select("node", "least", "size", "sketch", "least_size", "least_sketch"))
+    pairs = materialize(pairs.mapInArrow(_can_be_similar(similarity), "node long, least long, can boolean"))
+    apart = (buckets.join(broadcast_if_small(pairs), ["node", "least"]).groupBy("bucket")
+             .agg(F.count("*").alias("others"), F.every("can").alias("linked")).where("others > 1 and not linked"))
+    mixed = buckets.join(apart, "bucket", "left_semi")
+    mixed = materialize(mixed.select("bucket", "node").union(mixed.select("bucket", "least")).distinct()
+                        .withColumnRenamed("bucket", "component").join(sets, "node"))
+    possible = _links(_dealt(mixed, float(similarity), SKETCH_DOCS, SKETCH_NGRAMS), "sketch", similarity)
+    return materialize(connected_components(pairs.where("can").select("node", "least").union(possible), "node", "least"))
 
 
 def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col: str = "doc_id",
@@ -484,16 +533,16 @@ def jaccard_groups(docs: DataFrame, n: int = 5, similarity: float = 0.8, id_col:
                             .mapInArrow(_describe(n), "id long, text_hash long, size long, node long, sketch binary"))
 
     widespread = docs.sparkSession.sparkContext.broadcast(widespread_ngrams(docs, n))
-    keys = docs.select("text").mapInArrow(_keys(n, ratio, widespread), "node long, key long")
-    least = F.min("node").over(Window.partitionBy("key"))
-    shared = keys.withColumn("least", least).where("node > least").select("node", "least").distinct()
-    groups = materialize(connected_components(shared, "node", "least"))
+    keys = docs.where("id is not null").select("text").mapInArrow(_keys(n, ratio, widespread), "node long, key long")
+    buckets = materialize(_buckets(keys))
 
     # one document stands for each set
-    chosen = materialize(described.join(broadcast_if_small(groups), "node").where("id is not null")
-                         .groupBy("component", "node").agg(F.min(F.struct("id", "size", "sketch")).alias("one"))
-                         .select("component", "node", F.col("one.id").alias("chosen_id"), "one.size", "one.sketch"))
-    chosen = materialize(_dealt(materialize(_split_by_sketch(chosen, ratio)), similarity, TILE_DOCS, TILE_NGRAMS))
+    met = materialize(buckets.select("node").union(buckets.select("least")).distinct())
+    chosen = materialize(described.where("id is not null").join(broadcast_if_small(met), "node", "left_semi")
+                         .groupBy("node").agg(F.min(F.struct("id", "size", "sketch")).alias("one"))
+                         .select("node", F.col("one.id").alias("chosen_id"), "one.size", "one.sketch"))
+    chosen = materialize(chosen.drop("sketch").join(broadcast_if_small(_candidates(buckets, chosen, ratio)), "node"))
+    chosen = materialize(_dealt(chosen, similarity, TILE_DOCS, TILE_NGRAMS))
     sets = (docs.join(broadcast_if_small(chosen), F.col("id") == F.col("chosen_id"))
             .select("text", "node", "component", "size", "units")
             .mapInArrow(_sets(n), "node long, component long, size long, units array<struct<first:string,second:string,side:boolean>>, members binary"))

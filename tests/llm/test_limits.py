@@ -142,3 +142,15 @@ def test_groups_of_many_tiles_lose_no_link(spark, monkeypatch):
                     group[a] = group[b] = min(group[a], group[b])
     got = {r.doc_id: r.component_id for r in jaccard.jaccard_groups(docs, n=1, similarity=0.8).collect()}
     assert got == dict(enumerate(group)) and len(set(group)) > 1
+
+
+def test_sets_that_only_share_a_key_with_others_form_no_group(spark):
+    """Unrelated sets chained by common keys stay apart; two near copies meet although the smallest of their bucket is unlike both."""
+    rng = np.random.default_rng(3)
+    sets = [np.sort(rng.integers(0, 1 << 63, 400).astype(np.uint64) * np.uint64(2)) for _ in range(9)]
+    sets.append(sets[8][:380])
+    rows = [(i, len(s), bytearray(jaccard.sketch(s))) for i, s in enumerate(sets)]
+    described = spark.createDataFrame(rows, "node long, size long, sketch binary")
+    buckets = spark.createDataFrame([(i, i + 1, i) for i in range(8)] + [(20, 8, 0), (20, 9, 0)], "bucket long, node long, least long")
+    got = jaccard._candidates(buckets, described, Fraction("0.8")).collect()
+    assert {(r.node, r.component) for r in got} == {(8, 8), (9, 8)}
