@@ -53,8 +53,9 @@ class ChangeLog:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def append(self, rows: DataFrame, batch: int) -> None:
+        """Each task writes neighbouring orders, so a batch adds about one file per range, not one per range and task."""
         (rows.withColumn(BATCH, F.lit(batch).cast("long")).withColumn(RANGE, order_range(F.col("order_id")))
-         .write.mode("append").partitionBy(RANGE).parquet(self.path))
+         .repartitionByRange("order_id").write.mode("append").partitionBy(RANGE).parquet(self.path))
 
     def read(self, ranges: list[int] | None = None) -> DataFrame:
         """All rows, or only those in the given order-id ranges (read by partition pruning)."""

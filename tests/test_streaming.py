@@ -12,7 +12,7 @@ from compare import assert_same
 from salesmart.plans import analyses, model, quality, trends
 from salesmart.sources import Sources
 from salesmart.streaming import sales
-from salesmart.streaming.state import Progress
+from salesmart.streaming.state import ORDER_ID_RANGE, ChangeLog, Progress
 
 
 def _publish(spark, folder, table, rows, name):
@@ -225,3 +225,12 @@ def test_streams_are_right_after_a_batch_that_failed_before_its_mark(spark, tmp_
         months = trends.monthly_sales(whole).collect()
         assert sum(d.orders for d in days) == sum(m.orders for m in months)
         assert sum(d.sales for d in days) == sum(m.sales for m in months)
+
+
+def test_a_batch_adds_few_files_to_a_log_however_many_tasks_bring_it(spark, tmp_path):
+    """Orders of 20 id ranges come in 16 tasks, each with orders of every range."""
+    rows = spark.range(0, 400, 1, 16).selectExpr(f"id % 20 * {ORDER_ID_RANGE} + id AS order_id", "'x' AS note")
+    log = ChangeLog(spark, str(tmp_path / "log"), rows.schema)
+    log.append(rows, 0)
+    written = spark.read.parquet(log.path)
+    assert written.count() == 400 and len(written.inputFiles()) <= 20 + 8
