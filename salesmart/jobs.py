@@ -72,6 +72,11 @@ def build_star_schema(spark: SparkSession, path: str, warehouse: Warehouse | Non
     return _row_counts([(name, wh.write(name, build(src))) for name, build in STAR_SCHEMA])
 
 
+def _line_snapshot(src: Sources) -> DataFrame:
+    """One row per order line, the lines of an order side by side: they take less room when written and shuffled."""
+    return distinct_lines(src.order_line, cluster_by_order=True).select(*src.order_line.columns)
+
+
 def sales_questions_report(spark: SparkSession, path: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Answer the fifteen business questions over one snapshot and write each answer as a table.
 
@@ -85,7 +90,7 @@ def sales_questions_report(spark: SparkSession, path: str, warehouse: Warehouse
     base = Sources(spark, path)
     frames = {name: base.table(name) for name in TABLE_NAMES}
     frames["order_header"] = wh.write("snapshot_current_orders", latest_revisions(base.order_header))
-    frames["order_line"] = wh.write("snapshot_order_lines", distinct_lines(base.order_line))
+    frames["order_line"] = wh.write("snapshot_order_lines", _line_snapshot(base))
     src = Sources(spark, frames=frames, normalized=True)
     written = [(name, wh.write(name, question(src).coalesce(1))) for name, question in QUESTIONS]
     return _row_counts(written)

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from salesmart import jobs
 from salesmart.plans import (
     analyses, approx, baskets, customers, forecast, insights, lifecycle, mart, model, operations, quality, resellers, trends,
 )
@@ -72,3 +73,16 @@ def test_no_task_holds_order_lines_in_hash_tables(spark, fn):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "line_id#" in plan and not re.search(r"Aggregate\(keys=\[[^\]]*line_id#", plan)
+
+
+def test_the_report_shuffles_each_line_once_and_by_its_order(spark):
+    """The snapshot's rows carry no aggregation state through the shuffle."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs._line_snapshot(Sources(spark, folder))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert len(exchanges) == 1 and exchanges[0].startswith("order_id#") and "partial_first" not in plan
