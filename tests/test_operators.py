@@ -126,6 +126,16 @@ def test_copies_collapse_on_the_map_side_before_any_shuffle(spark, sf001):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_few_lines_are_combined_before_a_shuffle_even_if_the_session_broadcasts_less(spark, sf001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        plan = _plan(analyses.best_year(Sources(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "partial_first" in plan and "REPARTITION_BY_COL" not in plan
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = _plan(analyses.sales_by_channel(Sources(spark, sf001)))
     assert "ReadSchema: struct<line_id:bigint,order_id:bigint,order_qty:int,line_total:decimal(38,6)>" in plan
