@@ -204,3 +204,15 @@ def test_a_line_resent_very_often_counts_once(spark):
     for together in (False, True):
         got = distinct_lines(lines, ["order_id", "order_qty"], cluster_by_order=together)
         assert sorted(map(tuple, got.select("line_id", "order_id", "order_qty").collect())) == sorted(set(rows))
+
+
+def test_many_lines_are_dealt_to_more_tasks_than_the_session_has_partitions(spark, monkeypatch):
+    from salesmart.operators import orders
+
+    rows = [(i, i // 3, i % 7) for i in range(3000)]
+    lines = spark.createDataFrame(rows * 2, "line_id long, order_id long, order_qty int")
+    monkeypatch.setattr(orders, "_are_few", lambda lines: False)
+    monkeypatch.setattr(orders, "TASK_BYTES", orders.estimated_bytes(lines) // 20)
+    got = distinct_lines(lines, ["order_id", "order_qty"], cluster_by_order=True)
+    assert got.rdd.getNumPartitions() >= 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(map(tuple, got.select("line_id", "order_id", "order_qty").collect())) == rows
