@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salesmart.operators.orders import dealt_by, partitions_for
 from salesmart.sources.catalog import read_or_none
 
 BATCH = "_batch"
@@ -90,6 +91,8 @@ class VersionedTable:
         w = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
         latest = stored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
         return latest.where(~F.col(DELETED)).drop("_rn", BATCH, DELETED)
+        elif partitions_for(stored):
+            stored = dealt_by(stored, *self.keys)
 
 
 class Progress:

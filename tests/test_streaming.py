@@ -12,7 +12,7 @@ from compare import assert_same
 from salesmart.plans import analyses, model, quality, trends
 from salesmart.sources import Sources
 from salesmart.streaming import sales
-from salesmart.streaming.state import ORDER_ID_RANGE, ChangeLog, Progress
+from salesmart.streaming.state import ORDER_ID_RANGE, ChangeLog, Progress, VersionedTable
 
 
 def _publish(spark, folder, table, rows, name):
@@ -234,3 +234,15 @@ def test_a_batch_adds_few_files_to_a_log_however_many_tasks_bring_it(spark, tmp_
     log.append(rows, 0)
     written = spark.read.parquet(log.path)
     assert written.count() == 400 and len(written.inputFiles()) <= 20 + 8
+
+
+def test_a_large_table_is_read_by_more_tasks_than_the_session_has_partitions(spark, tmp_path, monkeypatch):
+    from salesmart.operators import orders
+
+    table = VersionedTable(spark, str(tmp_path / "table"), ["k"])
+    for batch in (0, 1):
+        table.append(spark.range(1000 - batch * 500).selectExpr("id AS k", f"{batch} AS v", "false AS _deleted"), batch)
+    monkeypatch.setattr(orders, "TASK_BYTES", orders.estimated_bytes(spark.read.parquet(table.path)) // 20)
+    current = table.current()
+    assert current.rdd.getNumPartitions() >= 20
+    assert sorted(map(tuple, current.collect())) == [(k, int(k < 500)) for k in range(1000)]
