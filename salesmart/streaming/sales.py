@@ -57,13 +57,16 @@ class SalesState:
     def output(self, name: str, keys) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/out/{name}", keys)
 
-    def sources(self, static: Sources | None = None, order_ids: DataFrame | None = None) -> Sources:
+    def sources(self, static: Sources | None = None, order_ids: DataFrame | None = None,
+                ranges: list[int] | None = None) -> Sources:
         """A Sources view over the logs (optionally only some orders) plus the static tables.
 
-        With order_ids only the log partitions of their order-id ranges are read.
+        With order_ids only the log partitions of their order-id ranges are read.  With ranges instead,
+        the view has all orders of these ranges: a query that meets the orders it wants in a join of its
+        own then shuffles the lines once.
         """
         if order_ids is None:
-            orders, lines = self.orders.read(), self.lines.read()
+            orders, lines = self.orders.read(ranges), self.lines.read(ranges)
         else:
             ranges = touched_ranges(order_ids)
             orders = self.orders.read(ranges).join(order_ids, "order_id", "left_semi")
@@ -173,12 +176,10 @@ def run_channel_totals(spark: SparkSession, order_feed: str, line_feed: str, sta
 
     def handle(name, batch):
         version, touched, clock = _ingest(state, name, batch)
-        src = state.sources(order_ids=touched)
-        contrib = order_totals(src, ["online_order_flag"])
-        rows = (touched.join(contrib, "order_id", "left")
-                .withColumn(DELETED, F.col("lines").isNull())
-                .select("order_id", "online_order_flag", "units", "sales", DELETED))
-        table.append(rows, version)
+        src = state.sources(ranges=touched_ranges(batch.select("order_id")))
+        contrib = order_totals(src, ["online_order_flag"]).join(touched, "order_id", "left_semi")
+        # logs only grow, so an order that has contributed once always does: there is nothing to delete
+        table.append(contrib.select("order_id", "online_order_flag", "units", "sales", F.lit(False).alias(DELETED)), version)
         state.progress.record(version, "arrival_clock", clock)
 
     return _run(spark, [("order_header", feed(spark, "order_header", order_feed, files_per_batch)),

@@ -25,6 +25,8 @@ RANGE = "_order_range"
 # Width of the order-id ranges that change logs are partitioned by.  Order ids grow over time and a
 # batch mostly touches recent orders, so it reads few ranges.
 ORDER_ID_RANGE = 1_000_000
+# Neighbouring orders that one task writes to a log.
+ORDERS_PER_WRITE = ORDER_ID_RANGE // 8
 
 
 def ntz(value) -> F.Column:
@@ -39,7 +41,7 @@ def order_range(order_id) -> F.Column:
 
 
 def touched_ranges(order_ids: DataFrame) -> list[int]:
-    """The distinct order-id ranges of some orders (a short list: a few per batch)."""
+    """The distinct order-id ranges of some orders, which may repeat (a short list: a few per batch)."""
     return sorted(r[0] for r in order_ids.select(order_range(F.col("order_id")).alias("r")).distinct().collect())
 
 
@@ -54,15 +56,16 @@ class ChangeLog:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Each task writes neighbouring orders, so a batch adds about one file per range, not one per range and task."""
+        """Each task writes neighbouring orders, so a batch adds a few files per range, not one per range and task."""
         (rows.withColumn(BATCH, F.lit(batch).cast("long")).withColumn(RANGE, order_range(F.col("order_id")))
-         .repartitionByRange("order_id").write.mode("append").partitionBy(RANGE).parquet(self.path))
+         .repartition(F.floor(F.col("order_id") / F.lit(ORDERS_PER_WRITE))).write.mode("append").partitionBy(RANGE).parquet(self.path))
 
     def read(self, ranges: list[int] | None = None) -> DataFrame:
         """All rows, or only those in the given order-id ranges (read by partition pruning)."""
         stored = read_or_none(self.spark, self.path)
         if stored is None:
-            return self.spark.createDataFrame([], self.schema)
+            nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+            return self.spark.range(1).select(*nothing).where(F.lit(False))
         if ranges is not None:
             stored = stored.where(F.col(RANGE).isin(ranges))
         return stored.select(*self.schema.fieldNames())
@@ -88,11 +91,11 @@ class VersionedTable:
             return None
         if only is not None:
             stored = stored.join(only, self.keys, "left_semi")
+        elif partitions_for(stored):
+            stored = dealt_by(stored, *self.keys)
         w = Window.partitionBy(*self.keys).orderBy(F.desc(BATCH))
         latest = stored.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
         return latest.where(~F.col(DELETED)).drop("_rn", BATCH, DELETED)
-        elif partitions_for(stored):
-            stored = dealt_by(stored, *self.keys)
 
 
 class Progress:

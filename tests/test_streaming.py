@@ -246,3 +246,12 @@ def test_a_large_table_is_read_by_more_tasks_than_the_session_has_partitions(spa
     current = table.current()
     assert current.rdd.getNumPartitions() >= 20
     assert sorted(map(tuple, current.collect())) == [(k, int(k < 500)) for k in range(1000)]
+
+
+def test_orders_without_lines_add_nothing_to_the_channel_totals(spark, tmp_path):
+    feed, state = str(tmp_path / "feed"), str(tmp_path / "state")
+    _publish(spark, feed, "order_header", [fx.order(1, "2021-03-01", 1), fx.order(2, "2021-03-01", 1)], "b0")
+    _publish(spark, feed, "order_line", [fx.line(10, 1, 1, 2, 50, 100)], "b0")
+    sales.run_channel_totals(spark, f"{feed}/order_header", f"{feed}/order_line", state, str(tmp_path / "marks"))
+    stored = spark.read.parquet(sales.SalesState(spark, state).output("order_channel", ["order_id"]).path)
+    assert [(r.order_id, r.units) for r in stored.collect()] == [(1, 2)]
