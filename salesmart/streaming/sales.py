@@ -210,6 +210,13 @@ def _day(c):
     return F.to_date(c)
 
 
+def _listed(days: DataFrame) -> DataFrame:
+    """The distinct days, computed once: a calendar has few, and each use would read the log again."""
+    found = [r[0].isoformat() for r in days.where(F.col("day").isNotNull()).distinct().collect()]
+    listed = days.sparkSession.range(1 if found else 0).select(F.explode(F.split(F.lit(",".join(found)), ",").cast("array<date>")).alias("day"))
+    return F.broadcast(listed)
+
+
 def _daily_for(src: Sources, days: DataFrame, allowance_hours: int) -> DataFrame:
     """Daily orders, units and sales over on-time orders, for the given days only (tombstones for empty ones)."""
     per_order = order_totals(src, ["order_date"]).join(first_seen(src.order_header), "order_id")
@@ -239,7 +246,8 @@ def run_daily_sales(spark: SparkSession, order_feed: str, line_feed: str, state_
         return None if clock is None else (clock - allowance - dt.timedelta(days=1)).date()
 
     def emit(version, days: DataFrame):
-        src = state.sources(order_ids=_orders_dated(state, days, _day))
+        days = _listed(days)
+        src = state.sources(ranges=touched_ranges(_orders_dated(state, days, _day)))
         rows = _daily_for(src, days, allowance_hours)
         table.append(rows.select("day", "orders", "units", "sales", DELETED), version)
 
@@ -247,7 +255,7 @@ def run_daily_sales(spark: SparkSession, order_feed: str, line_feed: str, state_
         before = closed_before(state.progress.last("arrival_clock"))
         version, touched, clock = _ingest(state, name, batch)
         now = closed_before(clock)
-        orders = state.orders.read(touched_ranges(touched)).join(touched, "order_id", "left_semi")
+        orders = state.orders.read(touched_ranges(batch.select("order_id"))).join(touched, "order_id", "left_semi")
         days = orders.select(F.to_date("order_date").alias("day"))
         all_days = state.orders.read().select(F.to_date("order_date").alias("day"))
         newly_closed = all_days.where(F.col("day") <= F.lit(now)) if now else all_days.limit(0)

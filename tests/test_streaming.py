@@ -255,3 +255,11 @@ def test_orders_without_lines_add_nothing_to_the_channel_totals(spark, tmp_path)
     sales.run_channel_totals(spark, f"{feed}/order_header", f"{feed}/order_line", state, str(tmp_path / "marks"))
     stored = spark.read.parquet(sales.SalesState(spark, state).output("order_channel", ["order_id"]).path)
     assert [(r.order_id, r.units) for r in stored.collect()] == [(1, 2)]
+
+
+def test_the_days_of_a_batch_are_computed_once(spark, tmp_path):
+    log = str(tmp_path / "log")
+    spark.sql("SELECT explode(array(date'2021-03-01', date'2021-03-02', date'2021-03-01', null)) AS day").write.parquet(log)
+    days = sales._listed(spark.read.parquet(log))
+    assert days.inputFiles() == [] and sorted(r.day.isoformat() for r in days.collect()) == ["2021-03-01", "2021-03-02"]
+    assert sales._listed(spark.read.parquet(log).limit(0)).count() == 0
