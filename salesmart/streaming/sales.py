@@ -213,7 +213,7 @@ def _day(c):
 def _listed(days: DataFrame) -> DataFrame:
     """The distinct days, computed once: a calendar has few, and each use would read the log again."""
     found = [r[0].isoformat() for r in days.where(F.col("day").isNotNull()).distinct().collect()]
-    listed = days.sparkSession.range(1 if found else 0).select(F.explode(F.split(F.lit(",".join(found)), ",").cast("array<date>")).alias("day"))
+    listed = days.sparkSession.range(1 if found else 0).select(F.explode(F.split(F.lit(",".join(found) or "1970-01-01"), ",").cast("array<date>")).alias("day"))
     return F.broadcast(listed)
 
 
